@@ -44,7 +44,7 @@ def text_epoch_seconds(create_time: Column) -> Column:
 
 def iso_date(text: Column) -> Column:
     """DATE from 'yyyy-MM-dd' text; null when null or not a valid calendar date."""
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def completed_years(birthday: Column, as_of: Column) -> Column:
