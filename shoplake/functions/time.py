@@ -28,10 +28,9 @@ def text_date(create_time: Column) -> Column:
 
 def text_hour(create_time: Column) -> Column:
     """The two characters after the first space of a date-time text; no zone conversion."""
-    return F.when(
-        F.instr(create_time, " ") > 0,
-        F.substring(create_time, F.instr(create_time, " ") + 1, 2),
-    ).otherwise(F.lit(""))
+    return (F.when(create_time.isNull(), F.lit(None).cast("string"))
+            .when(F.instr(create_time, " ") > 0, F.substring(create_time, F.instr(create_time, " ") + 1, 2))
+            .otherwise(F.lit("")))
 
 
 def text_epoch_seconds(create_time: Column) -> Column:
