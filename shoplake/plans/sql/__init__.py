@@ -1,8 +1,9 @@
 """DuckDB SQL stating what some jobs return, used to test them over the same tables.
 
 Each ``<query>.sql`` file holds one statement over the landed tables, registered as views
-under their table names. ``@MESSAGES@`` and ``@CHANGES@`` expand to the shared parse of the app
-log and of the change stream (``messages.sql``, ``changes.sql``).
+under their table names. Markers such as ``@MESSAGES@`` and ``@CHANGES@`` expand to shared common table
+expressions: the parse of the app log and of the change stream, page views, visits and the
+order-wide lines (``messages.sql``, ``changes.sql``, ``page_views.sql``, ``visits.sql``, ``wide.sql``).
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pathlib import Path
 
 HERE = Path(__file__).parent
-SHARED = {"@MESSAGES@": "messages.sql", "@CHANGES@": "changes.sql", "@PAGE_VIEWS@": "page_views.sql"}
+SHARED = {"@MESSAGES@": "messages.sql", "@CHANGES@": "changes.sql", "@PAGE_VIEWS@": "page_views.sql",
+          "@VISITS@": "visits.sql", "@WIDE@": "wide.sql"}
 
 
 def _expand(text: str) -> str:
