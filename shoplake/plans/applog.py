@@ -8,24 +8,28 @@ from pyspark.sql import functions as F
 from shoplake.operators import logsplit
 from shoplake.session import ensure_utc, run_dir
 from shoplake.sources.app_log import message_status, parse_messages
-from shoplake.sources.tables import read_table
+from shoplake.sources.tables import read_table, spread
 
 
 def parsed_app_log(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
-    return parse_messages(read_table(spark, root, "app_log"))
+    return parse_messages(spread(read_table(spark, root, "app_log")))
+
+
+STATUS_COLUMNS = ["log_offset", "recv_time", "status", "reason", "mid", "user_id", "ts", "dt", "hr"]
 
 
 def write_ingest(parsed: DataFrame, out: str) -> None:
-    """Write ok and error records as a typed table, and rejects with their raw text to quarantine."""
-    status = message_status(parsed)
-    typed = (parsed.where(F.col("status").isin("ok", "error"))
-             .drop("value", "_j", "_f").dropDuplicates(["log_offset"]))
-    typed.write.mode("overwrite").parquet(f"{out}/records")
-    rejects = (parsed.where(F.col("status") == "reject")
-               .select("log_offset", "recv_time", "reason", "value").dropDuplicates(["log_offset"]))
-    rejects.write.mode("overwrite").parquet(f"{out}/quarantine")
-    status.write.mode("overwrite").parquet(f"{out}/status")
+    """Write every message once, partitioned by status, in one pass over the parsed log.
+
+    ``status=ok`` and ``status=error`` hold the typed records (parsed blocks, no raw text);
+    ``status=reject`` is the quarantine: the raw text and the reason, for inspection or replay.
+    """
+    rows = message_status(parsed.withColumn(
+        "raw_value", F.when(F.col("status") == "reject", F.col("value"))).select(
+        "log_offset", "recv_time", "status", "reason", "common", "page", "displays", "actions", "start", "err",
+        "ts", "raw_value"))
+    rows.write.mode("overwrite").partitionBy("status").parquet(out)
 
 
 def ingest_app_log(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +39,7 @@ def ingest_app_log(spark: SparkSession, root: str) -> DataFrame:
     """
     out = run_dir(spark, "ingest_app_log")
     write_ingest(parsed_app_log(spark, root), out)
-    return spark.read.parquet(f"{out}/status")
+    return spark.read.parquet(out).select(*STATUS_COLUMNS)
 
 
 def reject_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -9,12 +9,12 @@ from shoplake.operators import cdc, orders
 from shoplake.session import ensure_utc, run_dir
 from shoplake.sources.sinks import read_partitioned, upsert_partitions
 from shoplake.sources.db_changes import change_status, normalize_changes, route_changes
-from shoplake.sources.tables import read_table
+from shoplake.sources.tables import read_table, spread
 
 
 def normalized_changes(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
-    return normalize_changes(read_table(spark, root, "db_changes"))
+    return normalize_changes(spread(read_table(spark, root, "db_changes")))
 
 
 def routed_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -127,9 +127,11 @@ def page_columns() -> list[Column]:
 
 
 def message_status(parsed: DataFrame) -> DataFrame:
-    """One row per message: the classification columns, copies of an offset removed."""
+    """One row per message with its classification columns (and any others ``parsed`` carries),
+    copies of an offset removed."""
+    extra = [c for c in parsed.columns if c not in ("log_offset", "recv_time", "status", "reason", "ts")]
     return with_event_day(parsed).select(
         "log_offset", "recv_time", "status", "reason",
         F.col("common.mid").alias("mid"), F.col("common.uid").alias("user_id"),
-        "ts", "dt", "hr",
+        "ts", "dt", "hr", *extra,
     ).dropDuplicates(["log_offset"])

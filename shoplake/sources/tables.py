@@ -87,3 +87,17 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the input has fewer splits than cores.
+
+    A small landed file can be a single Parquet row group, which Spark reads in one task; the
+    JSON parsing that follows is CPU-bound, so such an input is dealt round-robin to all cores
+    first. Inputs with at least as many splits as cores (every large table) pass through
+    untouched, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.operators import dau, logsplit
 from shoplake.sources.app_log import parse_messages
+from shoplake.sources.tables import spread
 from shoplake.sources.sinks import read_partitioned, upsert_partitions
 
 OFFSET_BLOCK = 1_000_000
@@ -65,7 +66,7 @@ def dau_batch_rows(parsed: DataFrame, prior_max: int | None, lateness_ms: int =
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
                   load_users: Callable[[], DataFrame], load_provinces: Callable[[], DataFrame]) -> None:
-    parsed = parse_messages(batch).persist()
+    parsed = parse_messages(spread(batch)).persist()
     try:
         progress = f"{out}/_progress"
         prior = _prior_max(spark, progress, batch_id)
