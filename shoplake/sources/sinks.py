@@ -80,3 +80,10 @@ def write_batch(rows: DataFrame, path: str, batch_id: int, partition_col: str |
 def write_keyed(rows: DataFrame, path: str, keys: list[str]) -> None:
     """Write a whole table keyed by ``keys``, one row per key; replaces what was there."""
     rows.dropDuplicates(keys).write.mode("overwrite").parquet(path)
+
+
+def read_day(spark: SparkSession, path: str, schema: T.StructType, date_col: str, date: str) -> DataFrame:
+    """One day of a day-partitioned table; an absent table gives an empty frame, not an error."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return read_partitioned(spark, path, schema).where(F.col(date_col) == date)

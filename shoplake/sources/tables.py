@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ACTOR = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
@@ -93,11 +94,23 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread rows over every core when the input has fewer splits than cores.
 
     A small landed file can be a single Parquet row group, which Spark reads in one task; the
-    JSON parsing that follows is CPU-bound, so such an input is dealt round-robin to all cores
-    first. Inputs with at least as many splits as cores (every large table) pass through
-    untouched, without a shuffle.
+    JSON parsing that follows is CPU-bound, so such an input is dealt to all cores first. The
+    rows are placed by a seeded random number, which also stops the optimizer from pushing the
+    parse-dependent filters of later steps below this shuffle into the single reading task.
+    Inputs with at least as many splits as cores (every large table) pass through untouched,
+    without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.rand(seed=7))
     return df
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Align ``df`` to ``schema`` by column name: matching columns are cast to the target type,
+    missing ones become typed nulls, and columns the schema does not name are dropped."""
+    present = set(df.columns)
+    return df.select(*[
+        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])

@@ -124,3 +124,23 @@ def test_no_python_evaluation_in_hot_plans(spark, sf001):
 def test_first_per_day_uses_partial_group_limit(spark, sf001):
     plan = dau.first_entries(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_conform_and_read_day(spark):
+    from pyspark.sql import types as T
+
+    from shoplake.sources.sinks import read_day
+    from shoplake.sources.tables import conform
+
+    target = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType()),
+                           T.StructField("d", T.StringType())])
+    df = spark.createDataFrame([("a", 1, "x", "extra")], "k STRING, n INT, d STRING, other STRING")
+    aligned = conform(df.drop("d"), target)
+    assert aligned.schema == target
+    assert [tuple(r) for r in aligned.collect()] == [("a", 1, None)]
+
+    path = tempfile.mkdtemp(prefix="day-") + "/t"
+    assert read_day(spark, path, target, "d", "2026-03-09").count() == 0
+    rows = spark.createDataFrame([("a", 1, "2026-03-09"), ("b", 2, "2026-03-10")], target)
+    upsert_partitions(spark, rows, path, "d", ["k"])
+    assert [r.k for r in read_day(spark, path, target, "d", "2026-03-09").collect()] == ["a"]
