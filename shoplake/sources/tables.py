@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplake.session import shared_dir
+
 ACTOR = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -94,15 +96,17 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread rows over every core when the input has fewer splits than cores.
 
     A small landed file can be a single Parquet row group, which Spark reads in one task; the
-    JSON parsing that follows is CPU-bound, so such an input is dealt to all cores first. The
-    rows are placed by a seeded random number, which also stops the optimizer from pushing the
-    parse-dependent filters of later steps below this shuffle into the single reading task.
-    Inputs with at least as many splits as cores (every large table) pass through untouched,
-    without a shuffle.
+    JSON parsing that follows is CPU-bound, so such an input is dealt round-robin to all cores
+    and checkpointed to the shared checkpoint folder. The checkpoint also keeps the optimizer
+    from pushing parse-dependent filters of later steps back into the single reading task.
+    Such an input is small by definition (fewer splits than cores). Inputs with at least as
+    many splits as cores (every large table) pass through untouched, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.rand(seed=7))
+        shared_dir(spark)
+        return df.repartition(cores).checkpoint(eager=True)
     return df
 
 
