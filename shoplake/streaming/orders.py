@@ -32,11 +32,12 @@ def order_pairs_stream(changes: DataFrame, routes: DataFrame, bound: str = "24 h
                        delay: str = "1 hour") -> DataFrame:
     """Stream of (line, header) pairs whose create times are within ``bound`` of each other."""
     routed = route_changes(normalize_changes(changes), routes)
+    # a row without a readable create time can never pair, and would never leave the join state
     headers = (cdc.order_header_facts(routed).withColumn("_ht", _event_time("create_time"))
-               .withWatermark("_ht", delay)
+               .where(F.col("_ht").isNotNull()).withWatermark("_ht", delay)
                .select(F.col("id").alias("_hid"), F.col("change_seq").alias("_hseq"), *HEADER_COLUMNS, "_ht"))
     lines = (cdc.order_line_facts(routed).withColumn("_lt", _event_time("create_time"))
-             .withWatermark("_lt", delay)
+             .where(F.col("_lt").isNotNull()).withWatermark("_lt", delay)
              .select(F.col("id").alias("detail_id"), F.col("change_seq").alias("_lseq"), *LINE_COLUMNS, "_lt"))
     cond = ((lines["order_id"] == headers["_hid"])
             & (lines["_lt"] >= headers["_ht"] - F.expr(f"INTERVAL {bound}"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import logsplit
 from shoplake.plans import applog, changes, streams
 from shoplake.sources.app_log import parse_messages
-from shoplake.sources.tables import read_table, stream_table
+from shoplake.sources.tables import SCHEMAS, read_table, stream_table
 from shoplake.streaming import cdc_router, log_split
 
 ONE_PASS = {"availableNow": True}
@@ -144,3 +144,32 @@ def test_order_wide_stream_is_batch_within_bound(spark, sf001):
     batch = {r.detail_id for r in changes.order_wide_frame(spark, sf001).select("detail_id").collect()}
     misses = {r.detail_id for r in changes.order_join_misses(spark, sf001).collect()}
     assert got == batch - misses
+
+
+def test_routing_is_reread_every_batch(spark, data_root):
+    src = data_root / "sf0.001"
+    landing = Path(tempfile.mkdtemp(prefix="landing-"))
+    out = tempfile.mkdtemp(prefix="router-")
+    files = split_files(src, "db_changes", landing, "change_seq", 2, replay=False)
+    staged = Path(tempfile.mkdtemp(prefix="staged-"))
+    routing = Path(tempfile.mkdtemp(prefix="routing-")) / "route_tables"
+    # routing rows made up for the test: cart_info becomes a fact only before the second batch
+    first = spark.createDataFrame([("order_info", "fact", None)], SCHEMAS["route_tables"])
+    second = spark.createDataFrame([("order_info", "fact", None), ("cart_info", "fact", None)], SCHEMAS["route_tables"])
+    for rows, batch in ((first, files[:1]), (second, files[1:])):
+        rows.write.mode("overwrite").parquet(str(routing))
+        for f in batch:
+            (staged / f.name).write_bytes(f.read_bytes())
+        q = cdc_router.start_cdc_router(stream_table(spark, str(staged), "db_changes", 1),
+                                        lambda: spark.read.schema(SCHEMAS["route_tables"]).parquet(str(routing)),
+                                        out, f"{out}/_cp", ONE_PASS)
+        q.awaitTermination()
+    routed = spark.read.parquet(f"{out}/routes").select("target", "change_seq", "batch").collect()
+    first_batch_max = pq.read_table(files[0]).column("change_seq").to_pylist()
+    cutoff = max(first_batch_max)
+    carts = [r for r in routed if r.target == "DWD_CART_INFO_I"]
+    assert carts and all(r.change_seq > cutoff for r in carts)
+    everything = read_table(spark, str(src), "db_changes")
+    later_carts = everything.where((F.col("table_name") == "cart_info") & (F.col("op_type") == "insert")
+                                   & (F.col("change_seq") > cutoff)).select("change_seq").distinct().count()
+    assert len(carts) == later_carts
