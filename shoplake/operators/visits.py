@@ -4,7 +4,7 @@ A visit starts at an entry view (no previous page) and holds every later view of
 to the next entry; views before a device's first entry belong to no visit. Numbering views and
 entries per device needs an order over all of a device's views, which a plain window would
 sort in one task per device. One device can send a tenth of all records, so the order is built
-in two levels instead: views are numbered inside (device, time bucket) groups, bucket totals
+in two levels instead: views are numbered inside (device, minute) groups, bucket totals
 are carried forward with a window over the few bucket rows of each device, and the two are
 added. No group larger than one device-bucket is ever sorted in one task.
 """
@@ -14,13 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.time import MS_PER_HOUR, utc_day
+from shoplake.functions.time import utc_day
 
+# views are numbered inside (device, minute) groups: small enough for the busiest device
+BUCKET_MS = 60_000
 VISIT_COLUMNS = ["mid", "visit_no", "start_ts", "end_ts", "pages", "duration_ms", "entry_page", "exit_page",
                  "is_new", "channel", "dt"]
 
 
-def number_views(views: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
+def number_views(views: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Add ``view_no`` (1-based position among the device's views, by ts then log_offset),
     ``visit_no`` (entries so far, 0 before the first) and ``entry_view_no`` (view_no of the
     visit's entry view, null before the first entry)."""

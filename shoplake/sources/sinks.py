@@ -16,13 +16,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
     return fs.exists(hpath)
 
 
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this module created earlier in the same call."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned table with its declared schema, so partition values stay text."""
     return spark.read.schema(schema).parquet(path)
@@ -58,6 +68,7 @@ def upsert_partitions(spark: SparkSession, rows: DataFrame, path: str, partition
     merged.write.mode("overwrite").partitionBy(*parts).parquet(staging)
     (read_partitioned(spark, staging, rows.schema).write.mode("overwrite").options(**writer_opts)
      .partitionBy(*parts).parquet(path))
+    _remove_own(spark, staging)
 
 
 def append_rows(rows: DataFrame, path: str, partition_col: str | None = None) -> None:

@@ -144,3 +144,15 @@ def test_conform_and_read_day(spark):
     rows = spark.createDataFrame([("a", 1, "2026-03-09"), ("b", 2, "2026-03-10")], target)
     upsert_partitions(spark, rows, path, "d", ["k"])
     assert [r.k for r in read_day(spark, path, target, "d", "2026-03-09").collect()] == ["a"]
+
+
+def test_read_day_prunes_partitions(spark):
+    from pyspark.sql import types as T
+
+    from shoplake.sources.sinks import read_day
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("d", T.StringType())])
+    path = tempfile.mkdtemp(prefix="prune-") + "/t"
+    upsert_partitions(spark, spark.createDataFrame([("a", "2026-03-09"), ("b", "2026-03-10")], schema), path, "d", ["k"])
+    plan = read_day(spark, path, schema, "d", "2026-03-09")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(d" in plan and "2026-03-09" in plan
