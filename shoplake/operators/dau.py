@@ -73,17 +73,18 @@ def hours_of_day(spark: SparkSession) -> DataFrame:
 def dau_realtime(spark: SparkSession, dau: DataFrame, date: str) -> DataFrame:
     """24 rows: devices per hour on ``date`` and on the day before, and the day's total.
 
-    Both days come from one scan; the hour frame is joined to at most 24 counted rows.
+    Both days come from one scan; the hour frame is joined to at most 24 counted rows, and the
+    total is the sum of today's hours over those 24 rows (a window over a frame that never
+    holds more than 24 rows), so the DAU rows are computed once.
     """
     prev = F.date_sub(F.to_date(F.lit(date)), 1).cast("string")
     counts = (dau.where(F.col("dt").isin(F.lit(date), prev))
               .groupBy("hr").agg(F.count_if(F.col("dt") == date).alias("today"),
                                  F.count_if(F.col("dt") == prev).alias("yesterday")))
-    total = dau_total(dau, date).scalar()
-    return (hours_of_day(spark).join(counts, "hr", "left")
-            .select("hr", F.coalesce("today", F.lit(0)).cast("bigint").alias("today"),
-                    F.coalesce("yesterday", F.lit(0)).cast("bigint").alias("yesterday"),
-                    total.cast("bigint").alias("total")))
+    day = (hours_of_day(spark).join(counts, "hr", "left")
+           .select("hr", F.coalesce("today", F.lit(0)).cast("bigint").alias("today"),
+                   F.coalesce("yesterday", F.lit(0)).cast("bigint").alias("yesterday")))
+    return day.withColumn("total", F.sum("today").over(Window.partitionBy()).cast("bigint"))
 
 
 def stage_counts(page_views: DataFrame) -> DataFrame:

@@ -91,23 +91,36 @@ def user_paid(users: DataFrame, headers: DataFrame, as_of: str, days: int) -> Da
 
 
 def user_total(users: DataFrame, headers: DataFrame, as_of: str, days: int) -> DataFrame:
-    """One row: users, new users, buyers, first-time buyers, and spend per buyer."""
+    """One row: users, new users, buyers, first-time buyers, and spend per buyer.
+
+    Each figure is a one-row aggregation over its own source; the rows are stacked as
+    (metric, value) and folded into one row by a single aggregation, so no source is scanned
+    twice and no frames are joined without a key.
+    """
     first, last = window_bounds(as_of, days)
     reg = registered_users(users, as_of, days)
     window_h = headers_in_window(headers, as_of, days)
     user_counts = reg.agg(
-        F.count(F.lit(1)).alias("user_total"),
-        F.count_if(F.col("create_date") >= F.to_date(F.lit(first))).alias("new_user_count"))
-    buyers = window_h.agg(F.count_distinct("user_id").alias("n"), F.sum("total_amount").alias("amount"))
+        F.count(F.lit(1)).cast("double").alias("user_total"),
+        F.count_if(F.col("create_date") >= F.to_date(F.lit(first))).cast("double").alias("new_user_count"))
+    buyers = window_h.agg(F.count_distinct("user_id").cast("double").alias("order_user_total"),
+                          F.sum("total_amount").cast("double").alias("amount"))
     first_orders = (headers.where(F.col("user_id").isNotNull()).groupBy("user_id")
                     .agg(F.min("create_date").alias("first_date")))
-    new_buyers = first_orders.where(F.col("first_date").between(first, last)).agg(F.count(F.lit(1)))
-    n_buyers = buyers.select("n").scalar()
-    return user_counts.select(
+    new_buyers = first_orders.agg(
+        F.count_if(F.col("first_date").between(first, last)).cast("double").alias("new_order_user_count"))
+
+    def long(df: DataFrame) -> DataFrame:
+        return df.select(F.stack(F.lit(len(df.columns)), *[x for c in df.columns for x in (F.lit(c), F.col(c))])
+                         .alias("metric", "value"))
+
+    stacked = long(user_counts).unionByName(long(buyers)).unionByName(long(new_buyers))
+    wide = stacked.agg(*[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in
+                         ("user_total", "new_user_count", "order_user_total", "new_order_user_count", "amount")])
+    return wide.select(
         F.col("user_total").cast("bigint"), F.col("new_user_count").cast("bigint"),
-        n_buyers.cast("bigint").alias("order_user_total"),
-        new_buyers.scalar().cast("bigint").alias("new_order_user_count"),
-        F.when(n_buyers > 0, buyers.select("amount").scalar().cast("double") / n_buyers).alias("pct"),
+        F.col("order_user_total").cast("bigint"), F.col("new_order_user_count").cast("bigint"),
+        F.when(F.col("order_user_total") > 0, F.col("amount") / F.col("order_user_total")).alias("pct"),
     )
 
 

@@ -37,12 +37,14 @@ def match_any_term(df: DataFrame, text_col: str, text: str) -> DataFrame:
     return df.where(contains_any(tokenize(F.col(text_col)), query_tokens(text)))
 
 
-def bm25_scores(corpus: DataFrame, key: str, text_col: str, text: str) -> DataFrame:
+def bm25_scores(corpus: DataFrame, key: str, text_col: str, text: str, with_total: bool = False) -> DataFrame:
     """BM25 score of every corpus row holding all distinct query tokens: (key, score).
 
     score = sum over query tokens q of idf(q) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * len / avg_len)),
     idf(q) = ln(1 + (N - n + 0.5) / (n + 0.5)). Per-token statistics are one small aggregation
-    over (row, query token) pairs; they are joined back on the token position.
+    over (row, query token) pairs; they are joined back on the token position. With
+    ``with_total`` every row also carries ``total``, the number of matching rows, taken from the
+    same aggregation instead of a second pass over the corpus.
     """
     q = query_tokens(text)
     rows = corpus.select(F.col(key), tokenize(F.col(text_col)).alias("_tokens"))
@@ -54,12 +56,16 @@ def bm25_scores(corpus: DataFrame, key: str, text_col: str, text: str) -> DataFr
         F.count(F.lit(1)).alias("_n_rows"),
         F.avg("_len").alias("_avg_len"),
         F.count_if(F.col("_tf") > 0).alias("_df"),
+        F.count_if(F.col("_match")).alias("_matches"),
     )
     idf = F.log(1 + (F.col("_n_rows") - F.col("_df") + 0.5) / (F.col("_df") + 0.5))
     norm = BM25_K1 * (1 - BM25_B + BM25_B * F.col("_len") / F.col("_avg_len"))
     term_score = idf * F.col("_tf") * (BM25_K1 + 1) / (F.col("_tf") + norm)
     matched = per_term.where("_match").join(stats, "_pos")
-    return matched.groupBy(key).agg(F.sum(term_score).alias("score"))
+    aggs = [F.sum(term_score).alias("score")]
+    if with_total:
+        aggs.append(F.max("_matches").alias("total"))
+    return matched.groupBy(key).agg(*aggs)
 
 
 def matching_lines(wide: DataFrame, item_name: str, date: str) -> DataFrame:
@@ -121,15 +127,15 @@ def detail_by_item(wide: DataFrame, item_name: str, date: str, page_no: int = 1,
     """One page of matching lines by relevance (score rounded to 6 places, then detail_id), with
     the keyword highlighted in sku_name and the total number of matches on every row."""
     day = wide.where(F.col("create_date") == date)
-    scores = bm25_scores(day, "detail_id", "sku_name", item_name).withColumn("_score", F.round("score", 6))
+    scores = (bm25_scores(day, "detail_id", "sku_name", item_name, with_total=True)
+              .withColumn("_score", F.round("score", 6)))
     page_keys = paginate(scores, [F.col("_score").desc(), F.col("detail_id")], page_no, page_size)
     # only the page's keys travel back to fetch the display columns
-    page = day.join(page_keys.select("detail_id"), "detail_id", "inner")
-    total = scores.agg(F.count(F.lit(1))).scalar()
+    page = day.join(page_keys.select("detail_id", "total"), "detail_id", "inner")
     return page.select(
         "detail_id", "create_time", "order_price", "province_name",
         highlight(F.col("sku_name"), query_tokens(item_name)).alias("sku_name"),
-        "sku_num", "total_amount", "user_age", "user_gender", total.alias("total"),
+        "sku_num", "total_amount", "user_age", "user_gender", F.col("total").cast("bigint").alias("total"),
     )
 
 
