@@ -65,32 +65,30 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     'no_ts' for rejects), the parsed blocks ``common``, ``page``, ``displays``, ``actions``,
     ``start``, the raw ``err`` text, and ``ts`` (BIGINT, null when unusable).
     """
-    j = F.from_json("value", RECORD, JSON_OPTIONS)
-    parsed = raw.withColumn("_j", j)
-    nested_ok = F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull()
+    parsed = raw.withColumn("_j", F.from_json("value", RECORD, JSON_OPTIONS))
+    parsed = parsed.withColumn("_nested_ok", F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull())
     # a JSON object always ends with a closing brace; this also rejects trailing junk
-    closes = F.col("value").rlike(r"\}\s*$")
-    flat = F.when(~nested_ok & F.col("_j").isNotNull(), F.from_json("value", FLAT_RECORD, JSON_OPTIONS))
-    parsed = parsed.withColumn("_f", flat)
-    is_json_object = closes & (nested_ok | (F.col("_f").isNotNull() & F.col(f"_f.{CORRUPT}").isNull()))
-    refit = ~nested_ok & is_json_object
+    parsed = parsed.withColumn("_f", F.when(~F.col("_nested_ok") & F.col("_j").isNotNull(),
+                                            F.from_json("value", FLAT_RECORD, JSON_OPTIONS)))
+    parsed = parsed.withColumn("_object", F.col("value").rlike(r"\}\s*$") & (
+        F.col("_nested_ok") | (F.col("_f").isNotNull() & F.col(f"_f.{CORRUPT}").isNull())))
+    parsed = parsed.withColumn("_refit", ~F.col("_nested_ok") & F.col("_object"))
 
     def field(name: str) -> Column:
         dtype = NESTED_FIELDS[name]
         opener = "[" if isinstance(dtype, T.ArrayType) else "{"
         raw_text = F.col(f"_f.{name}")
         again = F.when(F.ltrim(raw_text).startswith(opener), F.from_json(raw_text, dtype))
-        return F.when(refit, again).otherwise(F.col(f"_j.{name}"))
+        return F.when(F.col("_refit"), again).otherwise(F.col(f"_j.{name}"))
 
     def text(name: str) -> Column:
-        return F.when(refit, F.col(f"_f.{name}")).otherwise(F.col(f"_j.{name}"))
+        return F.when(F.col("_refit"), F.col(f"_f.{name}")).otherwise(F.col(f"_j.{name}"))
 
     parsed = parsed.select(
-        *raw.columns,
-        is_json_object.alias("_object"),
-        *[F.when(is_json_object, field(n)).alias(n) for n in NESTED_FIELDS],
-        F.when(is_json_object, text("err")).alias("err"),
-        F.when(is_json_object, digits_to_long(text("ts"))).alias("ts"),
+        *raw.columns, "_object",
+        *[F.when(F.col("_object"), field(n)).alias(n) for n in NESTED_FIELDS],
+        F.when(F.col("_object"), text("err")).alias("err"),
+        F.when(F.col("_object"), digits_to_long(text("ts"))).alias("ts"),
     )
     status = (
         F.when(~F.col("_object"), "reject")
