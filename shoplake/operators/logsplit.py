@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.time import utc_day
@@ -144,3 +144,64 @@ def route_counts(parsed: DataFrame) -> DataFrame:
         "dt", F.stack(F.lit(len(ROUTES)), *[x for r in ROUTES for x in (F.lit(r), F.col(r))]).alias("route", "rows"),
     )
     return stacked.where(F.col("rows") > 0)
+
+
+# the topic each output of the split is published to
+LOG_TOPICS = {
+    "error": "DWD_ERROR_LOG_TOPIC",
+    "page": "DWD_PAGE_LOG_TOPIC",
+    "display": "DWD_PAGE_DISPLAY_TOPIC",
+    "action": "DWD_PAGE_ACTION_TOPIC",
+    "start": "DWD_START_LOG_TOPIC",
+}
+
+
+def split_logs(parsed: DataFrame, topics: dict[str, str] | None = None) -> DataFrame:
+    """The whole split in one pass: (topic, log_offset, elem_no, value) for every output row.
+
+    Each record builds the array of everything it publishes (the error record whole; a page
+    view; one row per display and per action; a launch) and the array is inlined, so the
+    parsed log is scanned once for all five outputs. ``value`` is the row as JSON; null fields
+    are left out, as a JSON publisher does. Copies of a log offset are removed on the narrow
+    (topic, offset, position) key.
+    """
+    topics = {**LOG_TOPICS, **(topics or {})}
+    ok_page = (F.col("status") == "ok") & F.col("page").isNotNull()
+    common = common_columns()
+    page = page_columns()
+    no_elem = F.lit(None).cast("int")
+
+    def one(route: str, cond, value) -> Column:
+        row = F.struct(F.lit(topics[route]).alias("topic"), F.col("log_offset"), no_elem.alias("elem_no"),
+                       value.alias("value"))
+        return F.when(cond, F.array(row))
+
+    def each(route: str, array: str, fields: list) -> Column:
+        def build(elem, i):
+            cols = common + page + [f(elem) for f in fields] + [F.col("ts")]
+            return F.struct(F.lit(topics[route]).alias("topic"), F.col("log_offset"),
+                            (i + 1).cast("int").alias("elem_no"), F.to_json(F.struct(*cols)).alias("value"))
+        return F.when(ok_page, F.transform(array, build))
+
+    display_fields = [lambda e: e["display_type"].alias("display_type"), lambda e: e["item"].alias("display_item"),
+                      lambda e: e["item_type"].alias("display_item_type"), lambda e: e["order"].alias("display_order"),
+                      lambda e: e["pos_id"].alias("display_pos_id")]
+    action_fields = [lambda e: e["action_id"].alias("action_id"), lambda e: e["item"].alias("action_item"),
+                     lambda e: e["item_type"].alias("action_item_type"),
+                     lambda e: digits_to_long(e["ts"]).alias("action_ts")]
+    start = F.to_json(F.struct(
+        *common, F.col("start.entry").alias("entry"), F.col("start.open_ad_id").alias("open_ad_id"),
+        long_or_zero(F.col("start.loading_time")).alias("loading_time_ms"),
+        long_or_zero(F.col("start.open_ad_ms")).alias("open_ad_ms"),
+        long_or_zero(F.col("start.open_ad_skip_ms")).alias("open_ad_skip_ms"), F.col("ts")))
+    parts = [
+        one("error", F.col("status") == "error", F.col("value")),
+        one("page", ok_page, F.to_json(F.struct(*common, *page, F.col("ts")))),
+        each("display", "displays", display_fields),
+        each("action", "actions", action_fields),
+        one("start", (F.col("status") == "ok") & F.col("start").isNotNull(), start),
+    ]
+    empty = F.array().cast("array<struct<topic:string,log_offset:bigint,elem_no:int,value:string>>")
+    published = F.concat(*[F.coalesce(p, empty) for p in parts])
+    return (parsed.where(F.col("status").isin("ok", "error")).select(F.inline(published))
+            .dropDuplicates(["topic", "log_offset", "elem_no"]))

@@ -75,3 +75,13 @@ def entry_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def log_route_counts(spark: SparkSession, root: str) -> DataFrame:
     return logsplit.route_counts(parsed_app_log(spark, root))
+
+
+def log_split_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Every output row of the log split as (topic, log_offset, elem_no, JSON value), in one pass."""
+    return logsplit.split_logs(parsed_app_log(spark, root))
+
+
+def write_log_topics(spark: SparkSession, root: str, out: str) -> None:
+    """Publish the split to files, one folder per topic, as a topic-per-route sink would."""
+    log_split_topics(spark, root).write.mode("overwrite").partitionBy("topic").parquet(out)

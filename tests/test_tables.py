@@ -156,3 +156,21 @@ def test_read_day_prunes_partitions(spark):
     upsert_partitions(spark, spark.createDataFrame([("a", "2026-03-09"), ("b", "2026-03-10")], schema), path, "d", ["k"])
     plan = read_day(spark, path, schema, "d", "2026-03-09")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(d" in plan and "2026-03-09" in plan
+
+
+def test_topic_split_round_trips_to_typed_routes(spark, sf001):
+    import json
+
+    topics = applog.log_split_topics(spark, sf001)
+    names = {v: k for k, v in logsplit.LOG_TOPICS.items()}
+    got = {(names[r.topic], r.log_offset, r.elem_no): r.value for r in topics.collect()}
+    parsed = applog.parsed_app_log(spark, sf001)
+    want = {(r.route, r.log_offset, r.elem_no) for r in logsplit.route_keys(parsed).collect()}
+    assert set(got) == want
+    pages = {r.log_offset: r.asDict() for r in logsplit.page_view_log(parsed).collect()}
+    for (route, offset, _), value in got.items():
+        if route == "page":
+            row = json.loads(value)
+            assert {k: v for k, v in pages[offset].items() if v is not None and k != "log_offset"} == row
+    errors = {r.log_offset: r.value for r in logsplit.error_log(parsed).collect()}
+    assert all(got[("error", o, None)] == v for o, v in errors.items())
