@@ -42,8 +42,9 @@ def upsert_partitions(spark: SparkSession, rows: DataFrame, path: str, partition
                       keys: list[str], keep: str = "new") -> None:
     """Merge ``rows`` into the table at ``path`` by ``keys`` within their partitions.
 
-    ``keep='new'`` replaces stored rows that share a key (an upsert); ``keep='old'`` only adds
-    keys the table does not have yet (first write wins). Rows are de-duplicated by key first.
+    ``keep='new'`` replaces stored rows that share a key (an upsert) by rewriting the touched
+    partitions; ``keep='old'`` only appends keys the table does not have yet (first write wins),
+    leaving stored files untouched. Rows are de-duplicated by key first.
     """
     if keep not in ("new", "old"):
         raise ValueError("keep must be 'new' or 'old'")
@@ -60,10 +61,12 @@ def upsert_partitions(spark: SparkSession, rows: DataFrame, path: str, partition
         e = stored[c].eqNullSafe(touched[c])
         cond = e if cond is None else cond & e
     stored = stored.join(touched, cond, "left_semi")
-    if keep == "new":
-        merged = stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-    else:
-        merged = stored.unionByName(rows.join(stored.select(*keys), keys, "left_anti"))
+    if keep == "old":
+        # first write wins: only keys the table lacks are appended; stored files stay as they are,
+        # and a re-run finds its rows already stored and appends nothing
+        rows.join(stored.select(*keys), keys, "left_anti").write.mode("append").partitionBy(*parts).parquet(path)
+        return
+    merged = stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
     staging = f"{path}/_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy(*parts).parquet(staging)
     (read_partitioned(spark, staging, rows.schema).write.mode("overwrite").options(**writer_opts)

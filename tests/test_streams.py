@@ -173,3 +173,26 @@ def test_routing_is_reread_every_batch(spark, data_root):
     later_carts = everything.where((F.col("table_name") == "cart_info") & (F.col("op_type") == "insert")
                                    & (F.col("change_seq") > cutoff)).select("change_seq").distinct().count()
     assert len(carts) == later_carts
+
+
+def test_dau_stream_restart_and_replay(spark, data_root):
+    from shoplake.plans.dau import users
+    from shoplake.streaming import dau as dau_job
+
+    src = data_root / "sf0.001"
+    landing = Path(tempfile.mkdtemp(prefix="landing-"))
+    out = tempfile.mkdtemp(prefix="dau-")
+    files = split_files(src, "app_log", landing, "log_offset", 3, replay=True)
+    staged = Path(tempfile.mkdtemp(prefix="staged-"))
+    user_rows = users(spark, str(src)).collect()
+    user_dim = spark.createDataFrame(user_rows, users(spark, str(src)).schema)
+    for batch in (files[:2], files[2:]):
+        for f in batch:
+            (staged / f.name).write_bytes(f.read_bytes())
+        q = dau_job.start_dau_stream(stream_table(spark, str(staged), "app_log", 1), out, f"{out}/_cp",
+                                     lambda: user_dim, lambda: read_table(spark, str(src), "provinces"), ONE_PASS)
+        q.awaitTermination()
+    table = spark.read.schema(streams.dau_table_schema()).parquet(f"{out}/dau")
+    got = {(r.mid, r.dt): (r.ts, r.hr) for r in table.collect()}
+    assert len(got) == table.count()
+    assert got == brute_force_dau(spark, str(src))
