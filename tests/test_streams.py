@@ -196,3 +196,27 @@ def test_dau_stream_restart_and_replay(spark, data_root):
     got = {(r.mid, r.dt): (r.ts, r.hr) for r in table.collect()}
     assert len(got) == table.count()
     assert got == brute_force_dau(spark, str(src))
+
+
+def test_order_wide_stream_across_batches(spark, data_root):
+    from shoplake.plans.dau import users
+    from shoplake.streaming import orders as order_job
+
+    src = data_root / "sf0.01"
+    landing = Path(tempfile.mkdtemp(prefix="landing-"))
+    out = tempfile.mkdtemp(prefix="wide-")
+    files = split_files(src, "db_changes", landing, "change_seq", 4, replay=True)
+    staged = Path(tempfile.mkdtemp(prefix="staged-"))
+    user_dim = users(spark, str(src))
+    for batch in (files[:2], files[2:]):
+        for f in batch:
+            (staged / f.name).write_bytes(f.read_bytes())
+        q = order_job.start_order_wide_stream(
+            stream_table(spark, str(staged), "db_changes", 1), read_table(spark, str(src), "route_tables"),
+            f"{out}/wide", f"{out}/_cp", lambda: user_dim, lambda: read_table(spark, str(src), "provinces"), ONE_PASS)
+        q.awaitTermination()
+    got = [r.detail_id for r in spark.read.schema(streams.wide_table_schema()).parquet(f"{out}/wide").collect()]
+    assert len(got) == len(set(got))
+    batch = {r.detail_id for r in changes.order_wide_frame(spark, str(src)).select("detail_id").collect()}
+    misses = {r.detail_id for r in changes.order_join_misses(spark, str(src)).collect()}
+    assert set(got) == batch - misses
