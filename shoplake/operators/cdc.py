@@ -108,3 +108,29 @@ def user_dimension(snapshot: DataFrame) -> DataFrame:
         F.col("r.operate_time").alias("operate_time"),
         "change_seq",
     )
+
+
+def order_inputs(routed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Headers and lines (one row per id, the original insert) and the live user dimension,
+    from one pass over the routed changes.
+
+    All three keep one change per key, so they share one shuffle: rows are keyed by
+    (kind, upper-case table, id) and numbered in both directions of change_seq by windows over
+    that single key. The three outputs only filter the numbered rows, and the filters cannot
+    move below the windows, so the change log is scanned, parsed and routed once for all three.
+    """
+    wanted = (
+        ((F.col("kind") == "fact") & F.col("table_name").isin("order_info", "order_detail") & (F.col("op") == "I"))
+        | ((F.col("kind") == "dim") & (F.upper("table_name") == "USER_INFO") & F.col("is_object")
+           & F.col("id_text").isNotNull())
+    )
+    keyed = routed.where(wanted).withColumn(
+        "_key", F.concat_ws("|", F.col("kind"), F.col("table_name"), F.coalesce(F.col("id_text"), F.lit(""))))
+    keyed = keyed.withColumn("_first", F.row_number().over(Window.partitionBy("_key").orderBy("change_seq")))
+    keyed = keyed.withColumn("_last", F.row_number().over(Window.partitionBy("_key").orderBy(F.col("change_seq").desc())))
+    facts = keyed.where(F.col("_first") == 1)
+    headers = order_header_facts(facts.where(F.col("table_name") == "order_info"))
+    lines = order_line_facts(facts.where(F.col("table_name") == "order_detail"))
+    dims = keyed.where((F.col("kind") == "dim") & (F.col("_last") == 1)).select(
+        F.upper("table_name").alias("dim_table"), F.col("id_text").alias("id"), "data", "op", "change_seq")
+    return headers, lines, user_dimension(dims)

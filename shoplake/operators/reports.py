@@ -140,20 +140,21 @@ def lines_with_product(window_lines: DataFrame, skus: DataFrame) -> DataFrame:
 def orders_by_category(window_lines: DataFrame, skus: DataFrame, num: int = 7) -> DataFrame:
     """Lines per category: the top ``num`` by count (ties by name) and the rest summed as 'other'.
 
-    The top categories are a top-k over the aggregated rows; only those ``num`` rows are numbered.
+    Categories are ranked after aggregation, so the ranking window sees one row per product
+    category (a catalogue dimension, not the order lines). Ranks beyond ``num`` fold into one
+    ('other', num + 1) group in the same pass.
     """
     per = (lines_with_product(window_lines, skus).groupBy(F.col("category3_name").alias("category"))
            .agg(F.count(F.lit(1)).alias("lines")))
-    order = [F.col("lines").desc(), F.col("category")]
-    top = per.orderBy(*order).limit(num)
-    top = top.select("category", "lines",
-                     F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank_no"))
-    rest = (per.join(top.select("category"), "category", "left_anti")
-            .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 0)
-            .select(F.lit("other").alias("category"), F.col("lines").cast("bigint"),
-                    F.lit(num + 1).cast("int").alias("rank_no")))
-    return top.unionByName(rest)
+    ranked = per.withColumn("_rank", F.row_number().over(Window.orderBy(F.col("lines").desc(), F.col("category"))))
+    top = F.col("_rank") <= num
+    folded = ranked.select(
+        F.when(top, F.col("category")).otherwise(F.lit("other")).alias("category"),
+        F.when(top, F.col("_rank")).otherwise(F.lit(num + 1)).cast("int").alias("rank_no"),
+        "lines",
+    )
+    return folded.groupBy("category", "rank_no").agg(F.sum("lines").cast("bigint").alias("lines")).select(
+        "category", "lines", "rank_no")
 
 
 def top_by_orders(window_lines: DataFrame, skus: DataFrame, key: str, name: str, num: int = 7) -> DataFrame:

@@ -62,19 +62,14 @@ def order_line_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def order_sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Headers and lines, one row per id (the original insert), from one routing pass."""
-    routed = routed_changes(spark, root)
-    return (cdc.first_version(cdc.order_header_facts(routed)),
-            cdc.first_version(cdc.order_line_facts(routed)))
+    headers, lines, _ = cdc.order_inputs(routed_changes(spark, root))
+    return headers, lines
 
 
 def order_wide_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The order-wide rows, not yet written."""
-    routed = routed_changes(spark, root)
-    headers = cdc.first_version(cdc.order_header_facts(routed))
-    lines = cdc.first_version(cdc.order_line_facts(routed))
-    users = cdc.user_dimension(cdc.dim_snapshot(routed, "apply"))
-    provinces = read_table(spark, root, "provinces")
-    return orders.order_wide(headers, lines, users, provinces)
+    """The order-wide rows, not yet written; the change log is read once for all its inputs."""
+    headers, lines, users = cdc.order_inputs(routed_changes(spark, root))
+    return orders.order_wide(headers, lines, users, read_table(spark, root, "provinces"))
 
 
 def order_wide_batch(spark: SparkSession, root: str) -> DataFrame:

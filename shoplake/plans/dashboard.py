@@ -60,9 +60,7 @@ def page_paths(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = D
 
 
 def _headers_and_users(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    routed = routed_changes(spark, root)
-    headers = cdc.first_version(cdc.order_header_facts(routed))
-    users = cdc.user_dimension(cdc.dim_snapshot(routed, "apply"))
+    headers, _, users = cdc.order_inputs(routed_changes(spark, root))
     return headers, users
 
 
@@ -77,7 +75,7 @@ def user_total(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = D
 
 
 def order_total(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
-    headers = cdc.first_version(cdc.order_header_facts(routed_changes(spark, root)))
+    headers, _, _ = cdc.order_inputs(routed_changes(spark, root))
     return reports.order_total(reports.headers_in_window(headers, as_of, days))
 
 
