@@ -66,7 +66,7 @@ def dau_batch_rows(parsed: DataFrame, prior_max: int | None, lateness_ms: int =
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
                   load_users: Callable[[], DataFrame], load_provinces: Callable[[], DataFrame]) -> None:
-    parsed = parse_messages(spread(batch)).persist()
+    parsed = parse_messages(spread(batch, checkpoint=False)).persist()
     try:
         progress = f"{out}/_progress"
         prior = _prior_max(spark, progress, batch_id)
