@@ -174,3 +174,23 @@ def test_topic_split_round_trips_to_typed_routes(spark, sf001):
             assert {k: v for k, v in pages[offset].items() if v is not None and k != "log_offset"} == row
     errors = {r.log_offset: r.value for r in logsplit.error_log(parsed).collect()}
     assert all(got[("error", o, None)] == v for o, v in errors.items())
+
+
+def test_topic_records_map_to_landed_shapes(spark):
+    from shoplake.sources.topics import as_app_log, as_db_changes
+
+    # records made up for the test, in the shape a Kafka source yields
+    kafka = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    now = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    log = spark.createDataFrame([(None, b'{"common":{"mid":"m1"},"page":{"page_id":"home"},"ts":1772400000000}',
+                                  "app", 3, 42, now)], kafka)
+    app = as_app_log(log)
+    assert app.schema == SCHEMAS["app_log"]
+    assert [(r.log_offset, r.status) for r in parse_messages(app).collect()] == [(42, "ok")]
+    change = (b'{"database":"shop","table":"order_info","type":"insert","ts":1772400000,"xid":7,'
+              b'"data":{"id":5,"total_amount":1.5}}')
+    changes_df = as_db_changes(spark.createDataFrame([(None, change, "binlog", 0, 9, now)], kafka))
+    assert changes_df.schema == SCHEMAS["db_changes"]
+    row = changes_df.first()
+    assert (row.change_seq, row.db_name, row.table_name, row.op_type, row.xid) == (9, "shop", "order_info", "insert", 7)
+    assert normalize_changes(changes_df).select("id").first().id == 5
