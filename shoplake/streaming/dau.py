@@ -9,7 +9,8 @@ into fixed blocks, each block's maximum is carried forward with a window over th
 rows, and the rows of a block take a running maximum in offset order; the largest event time
 of earlier batches is kept in a small progress folder. The stored DAU table itself is the
 "seen" set: a batch only inserts (mid, dt) keys the table does not hold yet, so a replayed or
-re-run batch adds nothing.
+re-run batch adds nothing. Each batch also records what it saw per event day (page views, entry
+views, late entries, device-days) under ``_stage_counts``, replaced if the batch is re-run.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplake.functions.time import utc_day
 from shoplake.operators import dau, logsplit
 from shoplake.sources.app_log import parse_messages
 from shoplake.sources.tables import spread
@@ -55,13 +57,34 @@ def _prior_max(spark: SparkSession, progress: str, batch_id: int) -> int | None:
     return row[0] if row else None
 
 
-def dau_batch_rows(parsed: DataFrame, prior_max: int | None, lateness_ms: int = LATENESS_MS) -> DataFrame:
-    """Entry views of one batch that are not too late, first arrival per (mid, dt)."""
+def on_time_entries(parsed: DataFrame, prior_max: int | None, lateness_ms: int = LATENESS_MS) -> DataFrame:
+    """Entry views of one batch with a ``late`` flag: more than ``lateness_ms`` behind the largest
+    event time of every earlier message."""
     stamped = latest_before(parsed.where(F.col("ts").isNotNull()).select("log_offset", "ts").distinct(), prior_max)
     views = logsplit.entry_pages(logsplit.page_view_log(parsed))
     views = views.join(stamped.select("log_offset", "max_before"), "log_offset", "left")
-    on_time = views.where(F.col("max_before").isNull() | (F.col("ts") >= F.col("max_before") - lateness_ms))
-    return dau.first_per_day(dau.device_entries(on_time).drop("max_before"), order=("log_offset",))
+    late = F.col("max_before").isNotNull() & (F.col("ts") < F.col("max_before") - lateness_ms)
+    return views.withColumn("late", late).drop("max_before")
+
+
+def dau_batch_rows(parsed: DataFrame, prior_max: int | None, lateness_ms: int = LATENESS_MS) -> DataFrame:
+    """Entry views of one batch that are not too late, first arrival per (mid, dt)."""
+    on_time = on_time_entries(parsed, prior_max, lateness_ms).where(~F.col("late")).drop("late")
+    return dau.first_per_day(dau.device_entries(on_time), order=("log_offset",))
+
+
+def batch_stage_counts(parsed: DataFrame, prior_max: int | None, lateness_ms: int = LATENESS_MS) -> DataFrame:
+    """What one micro-batch fed the DAU job, per event day: page views, entry views, entry views
+    dropped as late, and distinct devices among the on-time entries."""
+    views = logsplit.page_view_log(parsed).withColumn("dt", utc_day(F.col("ts")))
+    entries = on_time_entries(parsed, prior_max, lateness_ms).select("log_offset", "late")
+    flagged = views.join(entries, "log_offset", "left")
+    return flagged.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("page_views"),
+        F.count_if(F.col("late").isNotNull()).alias("entry_views"),
+        F.count_if(F.col("late")).alias("late_entries"),
+        F.count_distinct(F.when(F.col("late") == F.lit(False), F.col("mid"))).alias("device_days"),
+    )
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
@@ -79,6 +102,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
             stored = read_partitioned(spark, table, rows.schema).join(touched, "dt", "left_semi")
             upsert_partitions(spark, dau.hourly_counts(stored), f"{out}/dau_hourly", "dt", ["dt", "hr"], keep="new")
         rows.unpersist()
+        batch_stage_counts(parsed, prior).write.mode("overwrite").parquet(
+            f"{out}/_stage_counts/batch={batch_id:012d}")
         batch_max = parsed.agg(F.max("ts").alias("max_ts"))
         batch_max.write.mode("overwrite").parquet(f"{progress}/batch={batch_id:012d}")
     finally:

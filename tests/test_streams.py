@@ -220,3 +220,20 @@ def test_order_wide_stream_across_batches(spark, data_root):
     batch = {r.detail_id for r in changes.order_wide_frame(spark, str(src)).select("detail_id").collect()}
     misses = {r.detail_id for r in changes.order_join_misses(spark, str(src)).collect()}
     assert set(got) == batch - misses
+
+
+def test_dau_stream_stage_counts(spark, sf001, dau_run):
+    counts = spark.read.schema("dt STRING, page_views BIGINT, entry_views BIGINT, late_entries BIGINT, "
+                               "device_days BIGINT, batch BIGINT").parquet(f"{dau_run}/_stage_counts").collect()
+    batch = {r.dt: r for r in applog_stage_counts(spark, sf001)}
+    for r in counts:
+        assert r.page_views == batch[r.dt].page_views
+        assert r.entry_views == batch[r.dt].entry_views
+    table = spark.read.schema(streams.dau_table_schema()).parquet(f"{dau_run}/dau")
+    assert sum(r.device_days for r in counts) == table.count()
+
+
+def applog_stage_counts(spark, root):
+    from shoplake.plans import dau as dau_jobs
+
+    return dau_jobs.dau_stage_counts(spark, root).collect()
