@@ -194,3 +194,27 @@ def test_topic_records_map_to_landed_shapes(spark):
     row = changes_df.first()
     assert (row.change_seq, row.db_name, row.table_name, row.op_type, row.xid) == (9, "shop", "order_info", "insert", 7)
     assert normalize_changes(changes_df).select("id").first().id == 5
+
+
+def test_serving_from_stored_tables(spark, sf001):
+    from shoplake.plans import changes as change_jobs
+    from shoplake.plans import search as search_jobs
+    from shoplake.plans import serving
+
+    stored = dau.dau_batch(spark, sf001)
+    path = stored.inputFiles()[0].split("/dt=")[0]
+    served = serving.dau_realtime(spark, path, stored.schema, "2026-03-09")
+    assert sorted(map(tuple, served.collect())) == sorted(map(tuple, dau.dau_realtime(spark, sf001).collect()))
+    plan = served._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "2026-03-08" in plan
+
+    wide = change_jobs.order_wide_batch(spark, sf001)
+    wide_path = wide.inputFiles()[0].split("/create_date=")[0]
+    for item in ("fridge", "茶叶"):
+        day = wide.where(F.col("create_date") == "2026-03-10")
+        got = serving.spend_by_age(spark, wide_path, wide.schema, item, "2026-03-10").collect()
+        want = search_jobs.search.spend_by_age(search_jobs.search.matching_lines(day, item, "2026-03-10")).collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+        page = serving.detail_by_item(spark, wide_path, wide.schema, item, "2026-03-10", 1, 5).collect()
+        assert sorted(r.detail_id for r in page) == sorted(
+            r.detail_id for r in search_jobs.detail_by_item(spark, sf001, item, "2026-03-10", 1, 5).collect())
