@@ -67,18 +67,17 @@ def on_time_entries(parsed: DataFrame, prior_max: int | None, lateness_ms: int =
     return views.withColumn("late", late).drop("max_before")
 
 
-def dau_batch_rows(parsed: DataFrame, prior_max: int | None, lateness_ms: int = LATENESS_MS) -> DataFrame:
-    """Entry views of one batch that are not too late, first arrival per (mid, dt)."""
-    on_time = on_time_entries(parsed, prior_max, lateness_ms).where(~F.col("late")).drop("late")
+def dau_batch_rows(entries: DataFrame) -> DataFrame:
+    """From a batch's flagged entry views: the on-time ones, first arrival per (mid, dt)."""
+    on_time = entries.where(~F.col("late")).drop("late")
     return dau.first_per_day(dau.device_entries(on_time), order=("log_offset",))
 
 
-def batch_stage_counts(parsed: DataFrame, prior_max: int | None, lateness_ms: int = LATENESS_MS) -> DataFrame:
+def batch_stage_counts(parsed: DataFrame, entries: DataFrame) -> DataFrame:
     """What one micro-batch fed the DAU job, per event day: page views, entry views, entry views
     dropped as late, and distinct devices among the on-time entries."""
     views = logsplit.page_view_log(parsed).withColumn("dt", utc_day(F.col("ts")))
-    entries = on_time_entries(parsed, prior_max, lateness_ms).select("log_offset", "late")
-    flagged = views.join(entries, "log_offset", "left")
+    flagged = views.join(entries.select("log_offset", "late"), "log_offset", "left")
     return flagged.groupBy("dt").agg(
         F.count(F.lit(1)).alias("page_views"),
         F.count_if(F.col("late").isNotNull()).alias("entry_views"),
@@ -90,23 +89,22 @@ def batch_stage_counts(parsed: DataFrame, prior_max: int | None, lateness_ms: in
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
                   load_users: Callable[[], DataFrame], load_provinces: Callable[[], DataFrame]) -> None:
     parsed = parse_messages(spread(batch, checkpoint=False)).persist()
+    progress = f"{out}/_progress"
+    entries = on_time_entries(parsed, _prior_max(spark, progress, batch_id)).persist()
+    rows = dau.enrich_dau(dau_batch_rows(entries), load_users(), load_provinces()).persist()
     try:
-        progress = f"{out}/_progress"
-        prior = _prior_max(spark, progress, batch_id)
-        first = dau_batch_rows(parsed, prior)
-        rows = dau.enrich_dau(first, load_users(), load_provinces()).persist()
         table = f"{out}/dau"
         if not rows.isEmpty():
             upsert_partitions(spark, rows, table, "dt", ["mid", "dt"], keep="old")
             touched = rows.select("dt").distinct()
             stored = read_partitioned(spark, table, rows.schema).join(touched, "dt", "left_semi")
             upsert_partitions(spark, dau.hourly_counts(stored), f"{out}/dau_hourly", "dt", ["dt", "hr"], keep="new")
-        rows.unpersist()
-        batch_stage_counts(parsed, prior).write.mode("overwrite").parquet(
+        batch_stage_counts(parsed, entries).write.mode("overwrite").parquet(
             f"{out}/_stage_counts/batch={batch_id:012d}")
-        batch_max = parsed.agg(F.max("ts").alias("max_ts"))
-        batch_max.write.mode("overwrite").parquet(f"{progress}/batch={batch_id:012d}")
+        parsed.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(f"{progress}/batch={batch_id:012d}")
     finally:
+        rows.unpersist()
+        entries.unpersist()
         parsed.unpersist()
 
 
