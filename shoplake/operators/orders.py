@@ -1,9 +1,11 @@
-"""Order headers joined to their lines: the order-wide table and its reconciliation."""
+"""Order headers joined to their lines (the order-wide table and its reconciliation) and the
+order status moves recorded by header updates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.functions.time import text_epoch_seconds
 from shoplake.operators.enrich import with_province, with_user
@@ -64,3 +66,42 @@ def join_misses(pairing: DataFrame, bound_seconds: int = JOIN_BOUND_SECONDS) ->
         (F.col("status") == "matched")
         & (F.col("gap_seconds").isNull() | (F.abs("gap_seconds") > bound_seconds))
     ).select("order_id", "detail_id", "gap_seconds")
+
+
+# order status codes of the shop database and the names the operations dashboard shows
+ORDER_STATUS_NAMES = {"1001": "unpaid", "1002": "paid", "1003": "cancelled", "1004": "finished"}
+
+
+def status_name(code: Column) -> Column:
+    """Dashboard name of an order status code; null for codes outside the list."""
+    expr = F.lit(None).cast("string")
+    for c, name in reversed(ORDER_STATUS_NAMES.items()):
+        expr = F.when(code == c, name).otherwise(expr)
+    return expr
+
+
+def status_transitions(routed: DataFrame) -> DataFrame:
+    """Order status moves per commit day: (dt, from_status, to_status, from_name, to_name,
+    orders, changes).
+
+    An update of an order header records the previous values of the changed columns in
+    ``old``; a move is an update whose ``old`` carries a status that differs from the new
+    one. Replayed changes count once. ``dt`` is the UTC day of the commit. The aggregation is
+    partial on each task, so a day's moves reach the reducers as one row per task and
+    transition, whatever share of the orders one user holds.
+    """
+    status = T.StructType([T.StructField("order_status", T.StringType())])
+    updates = (routed.where((F.col("kind") == "fact") & (F.col("table_name") == "order_info")
+                            & (F.col("op") == "U") & F.col("is_object"))
+               .select("change_seq", "id", "ts", "data", "old").dropDuplicates(["change_seq"]))
+    moves = updates.select(
+        "change_seq", "id",
+        F.date_from_unix_date(F.floor(F.col("ts") / 86_400).cast("int")).cast("string").alias("dt"),
+        F.from_json("old", status)["order_status"].alias("from_status"),
+        F.from_json("data", status)["order_status"].alias("to_status"),
+    ).where(F.col("from_status").isNotNull() & F.col("to_status").isNotNull()
+            & (F.col("from_status") != F.col("to_status")))
+    return moves.groupBy("dt", "from_status", "to_status").agg(
+        F.count_distinct("id").alias("orders"), F.count(F.lit(1)).alias("changes"),
+    ).select("dt", "from_status", "to_status", status_name(F.col("from_status")).alias("from_name"),
+             status_name(F.col("to_status")).alias("to_name"), "orders", "changes")

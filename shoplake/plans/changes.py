@@ -87,3 +87,9 @@ def order_pairing(spark: SparkSession, root: str) -> DataFrame:
 
 def order_join_misses(spark: SparkSession, root: str) -> DataFrame:
     return orders.join_misses(order_pairing(spark, root))
+
+
+def order_status_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Daily order status moves (unpaid to paid, paid to finished, unpaid to cancelled, ...)
+    from the routed order-header updates, for the operations dashboard."""
+    return orders.status_transitions(routed_changes(spark, root))

@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from shoplake.functions.time import completed_years
-from shoplake.operators import logsplit
+from shoplake.operators import logsplit, orders
 from shoplake.plans import applog, changes, dau
 from shoplake.sources.app_log import parse_messages
 from shoplake.sources.db_changes import normalize_changes, route_changes
@@ -114,6 +114,33 @@ def test_change_router_edge_rows(spark):
                       (4, "dim"): "DIM:COUPON_USE:1", (8, "fact"): "DWD_PAYMENT_INFO_I"}
 
 
+def test_order_status_moves_edge_rows(spark):
+    # order header updates made up for the test
+    day = 1772409600  # 2026-03-02 00:00:00 UTC
+    paid = '{"id": 9, "order_status": "1002"}'
+    rows = [
+        (1, 1, "shop", "order_info", "update", day + 60, paid, '{"order_status": "1001"}'),
+        (1, 1, "shop", "order_info", "update", day + 60, paid, '{"order_status": "1001"}'),
+        (2, 2, "shop", "order_info", "update", day + 90, paid, '{"order_status": 1001, "operate_time": null}'),
+        (3, 3, "shop", "order_info", "update", day + 86_399, '{"id": 7, "order_status": 1002}', '{"order_status": "1001"}'),
+        (4, 4, "shop", "order_info", "update", day + 86_400, '{"id": 7, "order_status": "1004"}', '{"order_status": "1002"}'),
+        (5, 5, "shop", "order_info", "update", day, '{"id": 8, "order_status": "1001"}', '{"order_status": "1001"}'),
+        (6, 6, "shop", "order_info", "update", day, '{"id": 8, "order_status": "1003"}', None),
+        (7, 7, "shop", "order_info", "update", day, '{"id": 8, "order_status": "1003"}', '{"operate_time": null}'),
+        (8, 8, "shop", "order_info", "update", day, '{"id": 8, "order_status": "1003"', '{"order_status": "1001"}'),
+        (9, 9, "ops", "order_info", "update", day, '{"id": 8, "order_status": "1003"}', '{"order_status": "1001"}'),
+        (10, 10, "shop", "Order_Info", "update", day, '{"id": 8, "order_status": "1003"}', '{"order_status": "1001"}'),
+        (11, 11, "shop", "order_info", "insert", day, '{"id": 8, "order_status": "1001"}', None),
+        (12, 12, "shop", "order_info", "update", day, '{"id": 8, "order_status": "1007"}', '{"order_status": "1001"}'),
+    ]
+    ch = spark.createDataFrame(rows, SCHEMAS["db_changes"])
+    rt = spark.createDataFrame([("order_info", "fact", None)], SCHEMAS["route_tables"])
+    got = {tuple(r) for r in orders.status_transitions(route_changes(normalize_changes(ch), rt)).collect()}
+    assert got == {("2026-03-02", "1001", "1002", "unpaid", "paid", 2, 3),
+                   ("2026-03-03", "1002", "1004", "paid", "finished", 1, 1),
+                   ("2026-03-02", "1001", "1007", "unpaid", None, 1, 1)}
+
+
 def test_no_python_evaluation_in_hot_plans(spark, sf001):
     for df in (applog.page_view_log(spark, sf001), changes.order_wide_frame(spark, sf001),
                dau.dau_frame(spark, sf001)):
