@@ -27,6 +27,8 @@ USER_INFO = _text_struct(
     "id", "login_name", "nick_name", "name", "phone_num", "email", "user_level", "gender",
     "birthday", "create_time", "operate_time",
 )
+PAYMENT_INFO = _text_struct("id", "order_id", "user_id", "total_amount", "payment_status", "create_time",
+                            "callback_time")
 HEADER_AMOUNTS = ("total_amount", "activity_reduce_amount", "coupon_reduce_amount",
                   "original_total_amount", "feight_fee", "feight_fee_reduce")
 LINE_AMOUNTS = ("split_total_amount", "split_activity_amount", "split_coupon_amount")
@@ -71,6 +73,36 @@ def order_line_facts(routed: DataFrame) -> DataFrame:
     )
 
 
+def payment_facts(routed: DataFrame) -> DataFrame:
+    """Typed payment inserts. The amount defaults to 0.00; times stay as text."""
+    p = fact_changes(routed, "payment_info", "I").select("change_seq", F.from_json("data", PAYMENT_INFO).alias("r"))
+    return p.select(
+        "change_seq",
+        id_to_long(F.col("r.id")).alias("id"),
+        id_to_long(F.col("r.order_id")).alias("order_id"),
+        id_to_long(F.col("r.user_id")).alias("user_id"),
+        money(F.col("r.total_amount")).alias("total_amount"),
+        F.col("r.payment_status").alias("payment_status"),
+        F.col("r.create_time").alias("create_time"),
+        F.col("r.callback_time").alias("callback_time"),
+    )
+
+
+def headers_and_payments(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Order headers and payments, one row per id (the original insert), from one shuffle.
+
+    Both keep the first change per (table, id), so a single window over that key numbers the
+    rows of both tables; each output only filters the numbered rows.
+    """
+    wanted = (F.col("kind") == "fact") & F.col("table_name").isin("order_info", "payment_info") & (F.col("op") == "I")
+    keyed = routed.where(wanted).withColumn(
+        "_key", F.concat_ws("|", F.col("table_name"), F.coalesce(F.col("id_text"), F.lit(""))))
+    first = keyed.withColumn("_first", F.row_number().over(Window.partitionBy("_key").orderBy("change_seq"))).where(
+        F.col("_first") == 1)
+    return (order_header_facts(first.where(F.col("table_name") == "order_info")),
+            payment_facts(first.where(F.col("table_name") == "payment_info")))
+
+
 def first_version(facts: DataFrame, key: str = "id") -> DataFrame:
     """Keep one row per key: the one with the smallest change_seq (the original insert)."""
     w = Window.partitionBy(key).orderBy("change_seq")

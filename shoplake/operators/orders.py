@@ -1,5 +1,5 @@
-"""Order headers joined to their lines (the order-wide table and its reconciliation) and the
-order status moves recorded by header updates."""
+"""Order headers joined to their lines (the order-wide table and its reconciliation), the
+order status moves recorded by header updates, and payment speed."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.functions.time import text_epoch_seconds
+from shoplake.functions.time import text_date, text_epoch_seconds
 from shoplake.operators.enrich import with_province, with_user
 
 LINE_COLUMNS = [
@@ -105,3 +105,32 @@ def status_transitions(routed: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("orders"), F.count(F.lit(1)).alias("changes"),
     ).select("dt", "from_status", "to_status", status_name(F.col("from_status")).alias("from_name"),
              status_name(F.col("to_status")).alias("to_name"), "orders", "changes")
+
+
+def payment_latency(headers: DataFrame, payments: DataFrame, provinces: DataFrame) -> DataFrame:
+    """How fast orders are paid, per payment day and order province: (pay_date, province_id,
+    province_name, payments, paid_amount, avg_minutes, max_minutes, within_15m, within_60m).
+
+    A payment is matched to its order header by order id; payments of orders whose header never
+    arrived are left out. The latency runs from the header's create_time to the payment's
+    create_time; where either text is unreadable it is null, which avg and max skip and the
+    within counts do not count. ``pay_date`` is the date part of the payment's create_time.
+    Both sides are keyed by order id and shuffled once for the join; the aggregate is partial
+    per task, and only its rows (days by provinces) meet the province table.
+    """
+    h = headers.select(F.col("id").alias("order_id"), "province_id", F.col("create_time").alias("order_time"))
+    paid = payments.where(F.col("order_id").isNotNull()).join(h, "order_id", "inner")
+    seconds = text_epoch_seconds(F.col("create_time")) - text_epoch_seconds(F.col("order_time"))
+    per_day = paid.withColumn("_s", seconds).groupBy(
+        text_date(F.col("create_time")).alias("pay_date"), "province_id").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("total_amount").alias("paid_amount"),
+        (F.avg("_s") / 60.0).alias("avg_minutes"),
+        (F.max("_s") / 60.0).alias("max_minutes"),
+        F.count_if(F.col("_s") <= 15 * 60).alias("within_15m"),
+        F.count_if(F.col("_s") <= 60 * 60).alias("within_60m"),
+    )
+    names = provinces.select(F.col("id").alias("province_id"), F.col("name").alias("province_name"))
+    return per_day.join(names, "province_id", "left").select(
+        "pay_date", "province_id", "province_name", "payments", "paid_amount", "avg_minutes", "max_minutes",
+        "within_15m", "within_60m")

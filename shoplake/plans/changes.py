@@ -93,3 +93,9 @@ def order_status_flow(spark: SparkSession, root: str) -> DataFrame:
     """Daily order status moves (unpaid to paid, paid to finished, unpaid to cancelled, ...)
     from the routed order-header updates, for the operations dashboard."""
     return orders.status_transitions(routed_changes(spark, root))
+
+
+def payment_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes from order creation to payment, per payment day and order province."""
+    headers, payments = cdc.headers_and_payments(routed_changes(spark, root))
+    return orders.payment_latency(headers, payments, read_table(spark, root, "provinces"))

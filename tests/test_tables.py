@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from shoplake.functions.time import completed_years
-from shoplake.operators import logsplit, orders
+from shoplake.operators import cdc, logsplit, orders
 from shoplake.plans import applog, changes, dau
 from shoplake.sources.app_log import parse_messages
 from shoplake.sources.db_changes import normalize_changes, route_changes
@@ -141,6 +141,33 @@ def test_order_status_moves_edge_rows(spark):
                    ("2026-03-02", "1001", "1007", "unpaid", None, 1, 1)}
 
 
+def test_payment_latency_edge_rows(spark):
+    # orders, payments and provinces made up for the test
+    t0 = 1772409600
+    rows = [
+        (1, 1, "shop", "order_info", "insert", t0, '{"id": 1, "province_id": 7, "create_time": "2026-03-02 10:00:00"}', None),
+        (2, 2, "shop", "order_info", "insert", t0, '{"id": 2, "province_id": 99, "create_time": "2026-03-02 23:50:00"}', None),
+        (3, 3, "shop", "order_info", "insert", t0, '{"id": 3, "create_time": "not a time"}', None),
+        (4, 4, "shop", "payment_info", "insert", t0, '{"id": 10, "order_id": 1, "total_amount": 5.5, "create_time": "2026-03-02 10:10:00"}', None),
+        (4, 4, "shop", "payment_info", "insert", t0, '{"id": 10, "order_id": 1, "total_amount": 5.5, "create_time": "2026-03-02 10:10:00"}', None),
+        (5, 5, "shop", "payment_info", "insert", t0, '{"id": 11, "order_id": 1, "total_amount": "1.25", "create_time": "2026-03-02 11:30:00"}', None),
+        (6, 6, "shop", "payment_info", "insert", t0, '{"id": 12, "order_id": 2, "create_time": "2026-03-03 00:20:00"}', None),
+        (7, 7, "shop", "payment_info", "insert", t0, '{"id": 13, "order_id": 3, "total_amount": 2, "create_time": "2026-03-03 01:00:00"}', None),
+        (8, 8, "shop", "payment_info", "insert", t0, '{"id": 14, "order_id": 404, "total_amount": 9, "create_time": "2026-03-02 12:00:00"}', None),
+        (9, 9, "shop", "payment_info", "update", t0, '{"id": 10, "order_id": 1, "total_amount": 99, "create_time": "2026-03-02 10:00:00"}', None),
+    ]
+    ch = spark.createDataFrame(rows, SCHEMAS["db_changes"])
+    rt = spark.createDataFrame([("order_info", "fact", None), ("payment_info", "fact", None)], SCHEMAS["route_tables"])
+    provinces = spark.createDataFrame([(7, "North", "1", "10", "CN-N", "CN-N1")], SCHEMAS["provinces"])
+    headers, payments = cdc.headers_and_payments(route_changes(normalize_changes(ch), rt))
+    got = {(r.pay_date, r.province_id): (r.province_name, r.payments, f"{r.paid_amount:.2f}", r.avg_minutes,
+                                         r.max_minutes, r.within_15m, r.within_60m)
+           for r in orders.payment_latency(headers, payments, provinces).collect()}
+    assert got == {("2026-03-02", 7): ("North", 2, "6.75", 50.0, 90.0, 1, 1),
+                   ("2026-03-03", 99): (None, 1, "0.00", 30.0, 30.0, 0, 1),
+                   ("2026-03-03", None): (None, 1, "2.00", None, None, 0, 0)}
+
+
 def test_no_python_evaluation_in_hot_plans(spark, sf001):
     for df in (applog.page_view_log(spark, sf001), changes.order_wide_frame(spark, sf001),
                dau.dau_frame(spark, sf001)):
