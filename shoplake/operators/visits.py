@@ -114,3 +114,26 @@ def bounce_by_channel(visits: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("visits"),
         F.count_if(F.col("pages") == 1).alias("bounces"),
     ).withColumn("bounce_rate", F.lit(100.0) * F.col("bounces") / F.col("visits"))
+
+
+def display_click_through(views: DataFrame, displays: DataFrame) -> DataFrame:
+    """Per display type and position: (display_type, pos_id, impressions, clicks, click_rate).
+
+    An impression is a product (sku) display on a page view that belongs to a visit; it counts
+    as a click when the same visit later opens that product's detail page. Each visit and
+    product keeps only the position of its last detail view, so an impression is compared with
+    one row, never with every view of the visit; the join key (device, visit, product) spreads
+    the busiest device over its many visits.
+    """
+    numbered = number_views(views).where(F.col("visit_no") > 0)
+    shown = (displays.where((F.col("display_item_type") == "sku_id") & F.col("display_item").isNotNull())
+             .select("log_offset", "display_type", F.col("display_pos_id").alias("pos_id"), "display_item")
+             .join(numbered.select("log_offset", "mid", "visit_no", "view_no"), "log_offset", "inner"))
+    details = (numbered.where((F.col("page_id") == "good_detail") & F.col("page_item").isNotNull())
+               .groupBy("mid", "visit_no", F.col("page_item").alias("display_item"))
+               .agg(F.max("view_no").alias("_last_detail")))
+    flagged = shown.join(details, ["mid", "visit_no", "display_item"], "left").withColumn(
+        "_clicked", F.coalesce(F.col("_last_detail") > F.col("view_no"), F.lit(False)))
+    return flagged.groupBy("display_type", "pos_id").agg(
+        F.count(F.lit(1)).alias("impressions"), F.count_if("_clicked").alias("clicks"),
+    ).withColumn("click_rate", F.col("clicks") / F.col("impressions"))

@@ -100,3 +100,9 @@ def top_products(spark: SparkSession, root: str, as_of: str = AS_OF, days: int =
 def top_brands(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = DAYS, num: int = 7) -> DataFrame:
     return reports.top_by_orders(window_lines(spark, root, as_of, days), read_table(spark, root, "sku_info"),
                                  "tm_id", "tm_name", num)
+
+
+def display_click_through(spark: SparkSession, root: str) -> DataFrame:
+    """How often a product shown in each display slot is opened later in the same visit."""
+    parsed = parsed_app_log(spark, root)
+    return visits.display_click_through(logsplit.page_view_log(parsed), logsplit.display_log(parsed))

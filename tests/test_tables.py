@@ -4,13 +4,14 @@ and plan properties that matter at scale."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from shoplake.functions.time import completed_years
-from shoplake.operators import cdc, logsplit, orders
+from shoplake.operators import cdc, logsplit, orders, visits
 from shoplake.plans import applog, changes, dau
 from shoplake.sources.app_log import parse_messages
 from shoplake.sources.db_changes import normalize_changes, route_changes
@@ -168,6 +169,33 @@ def test_payment_latency_edge_rows(spark):
                    ("2026-03-03", None): (None, 1, "2.00", None, None, 0, 0)}
 
 
+def test_display_click_through_edge_rows(spark):
+    # app messages made up for the test: two devices, views before a first entry, repeated skus
+    def msg(mid, ts, page, last=None, item=None, displays=()):
+        p = {"page_id": page, **({"last_page_id": last} if last is not None else {}), **({"item": item} if item else {})}
+        shown = [{"display_type": t, "item": i, "item_type": k, "pos_id": pos} for t, i, k, pos in displays]
+        return json.dumps({"common": {"mid": mid}, "page": p, "displays": shown, "ts": ts})
+    values = [
+        msg("m1", 1000, "home", last="", displays=[("promotion", 5, "sku_id", 1)]),
+        msg("m1", 2000, "home", displays=[("promotion", 5, "sku_id", 1), ("query", 6, "sku_id", 2),
+                                          ("query", 7, "activity_id", 2)]),
+        msg("m1", 3000, "good_detail", last="home", item="5", displays=[("recommend", 6, "sku_id", 1)]),
+        msg("m1", 4000, "home", displays=[("recommend", 5, "sku_id", 1)]),
+        msg("m1", 5000, "good_detail", last="home", item="6"),
+        msg("m2", 2500, "good_detail", item="6", displays=[("query", 6, "sku_id", 2)]),
+        msg("m2", 2600, "good_detail", last="good_detail", item="6"),
+    ]
+    now = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    raw = spark.createDataFrame([(i, 0, now, v) for i, v in enumerate(values)], SCHEMAS["app_log"])
+    parsed = parse_messages(raw)
+    got = {(r.display_type, r.pos_id): (r.impressions, r.clicks) for r in visits.display_click_through(
+        logsplit.page_view_log(parsed), logsplit.display_log(parsed)).collect()}
+    # m1: the first view precedes any entry; visit 1 shows 5 and 6 at 2000 (5 opened at 3000, 6
+    # only in visit 2), and 6 at 3000 (not opened in visit 1); visit 2 shows 5 at 4000 (never
+    # opened later). m2: 6 shown at 2500 and opened at 2600 in the same visit.
+    assert got == {("promotion", "1"): (1, 1), ("query", "2"): (2, 1), ("recommend", "1"): (2, 0)}
+
+
 def test_no_python_evaluation_in_hot_plans(spark, sf001):
     for df in (applog.page_view_log(spark, sf001), changes.order_wide_frame(spark, sf001),
                dau.dau_frame(spark, sf001)):
