@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.time import completed_years
 from shoplake.operators import cdc, logsplit, orders, visits
-from shoplake.plans import applog, changes, dau
+from shoplake.plans import applog, changes, dashboard, dau
 from shoplake.sources.app_log import parse_messages
 from shoplake.sources.db_changes import normalize_changes, route_changes
 from shoplake.sources.sinks import read_partitioned, upsert_partitions
@@ -198,11 +198,17 @@ def test_display_click_through_edge_rows(spark):
 
 def test_no_python_evaluation_in_hot_plans(spark, sf001):
     for df in (applog.page_view_log(spark, sf001), changes.order_wide_frame(spark, sf001),
-               dau.dau_frame(spark, sf001)):
+               dau.dau_frame(spark, sf001), changes.payment_latency(spark, sf001),
+               changes.order_status_flow(spark, sf001), dashboard.display_click_through(spark, sf001)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_click_through_forms_no_pairs(spark, sf001):
+    plan = dashboard.display_click_through(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
 def test_first_per_day_uses_partial_group_limit(spark, sf001):
     plan = dau.first_entries(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
