@@ -71,7 +71,7 @@ def _candidates(n: int):
 
 
 def _kept(n: int):
-    """Texts without the words that the windows at ``starts`` cover."""
+    """Texts without the words that the windows at ``starts`` cover, or that any window covers if the text is copied."""
     def make(batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
         starts = batch.column("starts")
         many = starts.value_lengths().fill_null(0).to_numpy()
@@ -79,7 +79,8 @@ def _kept(n: int):
         edges = np.zeros(len(words) + 1, dtype=np.int64)
         np.add.at(edges, places, 1)
         np.add.at(edges, places + n, -1)
-        covered = np.cumsum(edges[:-1]) > 0
+        copied = batch.column("copied").fill_null(False).to_numpy(zero_copy_only=False) & (words.counts >= n)
+        covered = (np.cumsum(edges[:-1]) > 0) | copied[words.text_of_word()]
         spans, texts = [], []
         for i, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
             edge = np.flatnonzero(np.diff(np.concatenate([[False], covered[a:b], [False]]).astype(np.int8))).tolist()
@@ -104,7 +105,10 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key"), "text")
     key = texts.select("key")
-    anchors = texts.mapInArrow(_anchors(window), with_columns(key, "anchors array<bigint>")).select(
+    # Equal texts are counted once, by their first row; all windows of a text that has copies are repeated anyway.
+    groups = key.groupBy("key.text").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
+    firsts = texts.join(groups.select("key").withColumn("first", F.lit(True)), "key").select("key", "text")
+    anchors = firsts.mapInArrow(_anchors(window), with_columns(key, "anchors array<bigint>")).select(
         "key", F.explode("anchors").alias("anchor"))
     shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     doubtful = anchors.join(shared, "anchor", "left_semi").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
@@ -113,5 +117,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     windows = windows.select("key", F.explode(F.arrays_zip("hashes", "starts")).alias("w")).select("key", "w.hashes", "w.starts")
     repeated = windows.groupBy("hashes").count().where("count > 1").select("hashes")
     starts = windows.join(repeated, "hashes", "left_semi").groupBy("key").agg(F.collect_set("starts").alias("starts"))
+    copied = groups.where("copies > 1").select(F.col("key.text").alias("hash"))
+    copies = key.join(copied, F.col("key.text") == F.col("hash")).select("key", F.lit(True).alias("copied")).distinct()
+    found = starts.join(copies, "key", "full")
     schema = with_columns(docs.select("doc_id"), "text_hash long, n_words long, removed array<struct<start: int, end: int>>, kept string")
-    return texts.join(starts, "key", "left").mapInArrow(_kept(window), schema)
+    return texts.join(found, "key", "left").mapInArrow(_kept(window), schema)
