@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # an integer written either as a JSON number or as a string of digits
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^-?[0-9]+$"
 
 
 def digits_to_long(c: Column) -> Column:

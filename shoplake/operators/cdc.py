@@ -157,7 +157,7 @@ def order_inputs(routed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
            & F.col("id_text").isNotNull())
     )
     keyed = routed.where(wanted).withColumn(
-        "_key", F.concat_ws("|", F.col("kind"), F.col("table_name"), F.coalesce(F.col("id_text"), F.lit(""))))
+        "_key", F.concat_ws("|", F.col("kind"), F.when(F.col("kind") == "dim", F.upper("table_name")).otherwise(F.col("table_name")), F.coalesce(F.col("id_text"), F.lit(""))))
     keyed = keyed.withColumn("_first", F.row_number().over(Window.partitionBy("_key").orderBy("change_seq")))
     keyed = keyed.withColumn("_last", F.row_number().over(Window.partitionBy("_key").orderBy(F.col("change_seq").desc())))
     facts = keyed.where(F.col("_first") == 1)

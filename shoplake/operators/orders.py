@@ -48,11 +48,11 @@ def order_wide(headers: DataFrame, lines: DataFrame, users: DataFrame, provinces
 
 def order_pairing(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Full outer match of lines to headers: matched pairs, header-only orders and line-only lines."""
-    h = headers.select(F.col("id").alias("_hid"), F.col("create_time").alias("_ht"))
-    l = lines.select(F.col("id").alias("detail_id"), F.col("order_id").alias("_loid"), F.col("create_time").alias("_lt"))
+    h = headers.select(F.col("id").alias("_hid"), F.col("create_time").alias("_ht"), F.lit(True).alias("_header"))
+    l = lines.select(F.col("id").alias("detail_id"), F.col("order_id").alias("_loid"), F.col("create_time").alias("_lt"), F.lit(True).alias("_line"))
     j = h.join(l, h["_hid"] == l["_loid"], "full_outer")
-    matched = F.col("_hid").isNotNull() & F.col("detail_id").isNotNull()
-    status = F.when(matched, "matched").when(F.col("_hid").isNotNull(), "header_only").otherwise("line_only")
+    matched = F.col("_header") & F.col("_line")
+    status = F.when(matched, "matched").when(F.col("_header"), "header_only").otherwise("line_only")
     gap = F.when(matched, text_epoch_seconds(F.col("_lt")) - text_epoch_seconds(F.col("_ht")))
     return j.select(
         F.coalesce("_hid", "_loid").alias("order_id"),

@@ -61,7 +61,8 @@ def bm25_scores(corpus: DataFrame, key: str, text_col: str, text: str, with_tota
     idf = F.log(1 + (F.col("_n_rows") - F.col("_df") + 0.5) / (F.col("_df") + 0.5))
     norm = BM25_K1 * (1 - BM25_B + BM25_B * F.col("_len") / F.col("_avg_len"))
     term_score = idf * F.col("_tf") * (BM25_K1 + 1) / (F.col("_tf") + norm)
-    matched = per_term.where("_match").join(stats, "_pos")
+    # one row per query token, so its size is bounded by the query
+    matched = per_term.where("_match").join(F.broadcast(stats), "_pos")
     aggs = [F.sum(term_score).alias("score")]
     if with_total:
         aggs.append(F.max("_matches").alias("total"))
@@ -131,8 +132,8 @@ def detail_by_item(wide: DataFrame, item_name: str, date: str, page_no: int = 1,
               .withColumn("_score", F.round("score", 6)))
     page_keys = paginate(scores, [F.col("_score").desc(), F.col("detail_id")], page_no, page_size)
     # only the page's keys travel back to fetch the display columns
-    page = day.join(page_keys.select("detail_id", "total"), "detail_id", "inner")
-    return page.select(
+    page = day.join(page_keys.select("detail_id", "total", "_score"), "detail_id", "inner")
+    return page.orderBy(F.col("_score").desc(), "detail_id").select(
         "detail_id", "create_time", "order_price", "province_name",
         highlight(F.col("sku_name"), query_tokens(item_name)).alias("sku_name"),
         "sku_num", "total_amount", "user_age", "user_gender", F.col("total").cast("bigint").alias("total"),

@@ -9,12 +9,12 @@ from shoplake.operators import cdc, orders
 from shoplake.session import ensure_utc, run_dir
 from shoplake.sources.sinks import read_partitioned, upsert_partitions
 from shoplake.sources.db_changes import change_status, normalize_changes, route_changes
-from shoplake.sources.tables import read_table, spread
+from shoplake.sources.tables import read_table
 
 
 def normalized_changes(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
-    return normalize_changes(spread(read_table(spark, root, "db_changes")))
+    return normalize_changes(read_table(spark, root, "db_changes"))
 
 
 def routed_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +31,7 @@ def ingest_db_changes(spark: SparkSession, root: str) -> DataFrame:
     (norm.drop("op", "is_object", "id_text", "id", "event_time").dropDuplicates(["change_seq"])
      .join(rejected, "change_seq")
      .write.mode("overwrite").parquet(f"{out}/quarantine"))
-    return spark.read.parquet(f"{out}/status")
+    return spark.read.schema(status.schema).parquet(f"{out}/status")
 
 
 def cdc_routes(spark: SparkSession, root: str) -> DataFrame:
@@ -42,10 +42,10 @@ def cdc_routes(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_snapshot(spark: SparkSession, root: str, deletes: str = "apply") -> DataFrame:
     """Current row of every dimension, written as a keyed table and read back."""
-    out = run_dir(spark, "dim_snapshot")
-    cdc.dim_snapshot(routed_changes(spark, root), deletes).write.mode("overwrite").partitionBy(
-        "dim_table").parquet(out)
-    return spark.read.parquet(out).select("dim_table", "id", "data", "op", "change_seq")
+    out = f"{run_dir(spark, 'dim_snapshot')}/{deletes}"
+    rows = cdc.dim_snapshot(routed_changes(spark, root), deletes)
+    upsert_partitions(spark, rows, out, "dim_table", ["dim_table", "id"], version="change_seq")
+    return read_partitioned(spark, out, rows.schema).select("dim_table", "id", "data", "op", "change_seq")
 
 
 def user_dim_snapshot(spark: SparkSession, root: str) -> DataFrame:

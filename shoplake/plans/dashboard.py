@@ -4,7 +4,9 @@ order tables. Defaults follow the dashboard: the seven days before ``as_of``."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoplake.functions.time import utc_day
 from shoplake.operators import cdc, logsplit, reports, visits
 from shoplake.plans.applog import parsed_app_log
 from shoplake.plans.changes import order_wide_frame, routed_changes
@@ -19,7 +21,9 @@ def page_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_views(spark: SparkSession, root: str, as_of: str, days: int) -> DataFrame:
-    return reports.views_in_window(page_views(spark, root), as_of, days)
+    # copies of a message are equal, so days are cut before the shuffle that removes them
+    parsed = reports.views_in_window(parsed_app_log(spark, root), as_of, days)
+    return logsplit.page_view_log(parsed).withColumn("dt", utc_day(F.col("ts")))
 
 
 def pv_trend(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:

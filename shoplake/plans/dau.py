@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.time import utc_day
 from shoplake.operators import cdc, dau, logsplit
 from shoplake.plans.applog import parsed_app_log
 from shoplake.plans.changes import routed_changes
@@ -29,9 +32,19 @@ def dau_frame(spark: SparkSession, root: str) -> DataFrame:
     return dau.dau_rows(entry_views(spark, root), users(spark, root), read_table(spark, root, "provinces"))
 
 
-def first_entries(spark: SparkSession, root: str) -> DataFrame:
-    """First entry per device and day, without enrichment: enough for every count of the table."""
-    return dau.first_per_day(dau.device_entries(entry_views(spark, root)))
+def first_entries(spark: SparkSession, root: str, since: str | None = None, until: str | None = None) -> DataFrame:
+    """First entry per device and day, without enrichment: enough for every count of the table.
+
+    With ``since`` and ``until`` only messages of these days, ends included, are read on past the parser.
+    """
+    parsed = parsed_app_log(spark, root)
+    if since and until:
+        parsed = parsed.where(utc_day(F.col("ts")).between(since, until))
+    return dau.first_per_day(dau.device_entries(logsplit.entry_pages(logsplit.page_view_log(parsed))))
+
+
+def day_before(date: str) -> str:
+    return (dt.date.fromisoformat(date) - dt.timedelta(days=1)).isoformat()
 
 
 def dau_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -43,15 +56,15 @@ def dau_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dau_total(spark: SparkSession, root: str, date: str = DEFAULT_DATE) -> DataFrame:
-    return dau.dau_total(first_entries(spark, root), date)
+    return dau.dau_total(first_entries(spark, root, date, date), date)
 
 
 def dau_by_hour(spark: SparkSession, root: str, date: str = DEFAULT_DATE) -> DataFrame:
-    return dau.dau_by_hour(first_entries(spark, root), date)
+    return dau.dau_by_hour(first_entries(spark, root, date, date), date)
 
 
 def dau_realtime(spark: SparkSession, root: str, date: str = DEFAULT_DATE) -> DataFrame:
-    return dau.dau_realtime(spark, first_entries(spark, root), date)
+    return dau.dau_realtime(spark, first_entries(spark, root, day_before(date), date), date)
 
 
 def dau_stage_counts(spark: SparkSession, root: str) -> DataFrame:

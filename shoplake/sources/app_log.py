@@ -43,6 +43,8 @@ RECORD = T.StructType(
     + [T.StructField("err", T.StringType()), T.StructField("ts", T.StringType()),
        T.StructField(CORRUPT, T.StringType())]
 )
+# a closing brace that something follows which cannot follow inside a record, or another object
+TRAILING = r"\}\s*([^,\]\}\s]|,\s*\{)"
 # the same record with every top-level field kept as raw JSON text
 FLAT_RECORD = _text_struct(*NESTED_FIELDS, "err", "ts", CORRUPT)
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
@@ -67,10 +69,12 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     """
     parsed = raw.withColumn("_j", F.from_json("value", RECORD, JSON_OPTIONS))
     parsed = parsed.withColumn("_nested_ok", F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull())
-    # a JSON object always ends with a closing brace; this also rejects trailing junk
+    # the parser stops behind the first object; where more may follow, the text must also be one element of an array
+    alone = ~F.col("value").rlike(TRAILING) | F.coalesce(
+        F.size(F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(T.StringType()))) == 1, F.lit(False))
     parsed = parsed.withColumn("_f", F.when(~F.col("_nested_ok") & F.col("_j").isNotNull(),
                                             F.from_json("value", FLAT_RECORD, JSON_OPTIONS)))
-    parsed = parsed.withColumn("_object", F.col("value").rlike(r"\}\s*$") & (
+    parsed = parsed.withColumn("_object", F.col("value").rlike(r"\}\s*$") & alone & (
         F.col("_nested_ok") | (F.col("_f").isNotNull() & F.col(f"_f.{CORRUPT}").isNull())))
     parsed = parsed.withColumn("_refit", ~F.col("_nested_ok") & F.col("_object"))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.values import id_to_long
+from shoplake.functions.values import DIGITS, id_to_long
 
 SOURCE_DB = "shop"
 # change operations and the one-letter code each one is routed under
@@ -50,7 +50,7 @@ def normalize_changes(changes: DataFrame) -> DataFrame:
 def change_status(normalized: DataFrame) -> DataFrame:
     """One row per distinct change: 'skip', 'reject' (bad_data or no_id) or 'ok'."""
     row_change = F.col("op").isNotNull()
-    has_id = F.col("id_text").rlike(r"^[0-9]+$") & F.col("id").isNotNull()
+    has_id = F.col("id_text").rlike(DIGITS) & F.col("id").isNotNull()
     status = (F.when(~row_change, "skip").when(~F.col("is_object") | ~has_id, "reject").otherwise("ok"))
     reason = (F.when(~row_change, None).when(~F.col("is_object"), "bad_data")
               .when(~has_id, "no_id"))

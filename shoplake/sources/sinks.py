@@ -11,11 +11,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# keys of written rows are kept in folders of this many consecutive keys
+KEY_BLOCK = 1_000_000
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -38,13 +44,23 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
+def in_partitions(rows: DataFrame, parts: list[str]) -> Column:
+    """The partitions that ``rows`` fall in, as a literal condition, so that a scan lists and reads only these."""
+    touched = rows.select(*parts).distinct().collect()
+    return reduce(lambda a, b: a | b, [
+        reduce(lambda a, b: a & b, [F.col(c).isNull() if r[c] is None else F.col(c) == F.lit(r[c]) for c in parts])
+        for r in touched], F.lit(False))
+
+
 def upsert_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str | list[str],
-                      keys: list[str], keep: str = "new") -> None:
+                      keys: list[str], keep: str = "new", version: str | None = None) -> None:
     """Merge ``rows`` into the table at ``path`` by ``keys`` within their partitions.
 
     ``keep='new'`` replaces stored rows that share a key (an upsert) by rewriting the touched
     partitions; ``keep='old'`` only appends keys the table does not have yet (first write wins),
-    leaving stored files untouched. Rows are de-duplicated by key first.
+    leaving stored files untouched. Rows are de-duplicated by key first. With ``version`` an upsert
+    keeps, of the stored and the new row of a key, the one with the larger value in that column, so rows
+    may come in any order.
     """
     if keep not in ("new", "old"):
         raise ValueError("keep must be 'new' or 'old'")
@@ -55,18 +71,17 @@ def upsert_partitions(spark: SparkSession, rows: DataFrame, path: str, partition
         rows.write.mode("overwrite").options(**writer_opts).partitionBy(*parts).parquet(path)
         return
     stored = read_partitioned(spark, path, rows.schema)
-    touched = rows.select(*parts).distinct()
-    cond = None
-    for c in parts:
-        e = stored[c].eqNullSafe(touched[c])
-        cond = e if cond is None else cond & e
-    stored = stored.join(touched, cond, "left_semi")
+    stored = stored.where(in_partitions(rows, parts))
     if keep == "old":
         # first write wins: only keys the table lacks are appended; stored files stay as they are,
         # and a re-run finds its rows already stored and appends nothing
         rows.join(stored.select(*keys), keys, "left_anti").write.mode("append").partitionBy(*parts).parquet(path)
         return
-    merged = stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+    if version:
+        newest = Window.partitionBy(*keys).orderBy(F.col(version).desc())
+        merged = stored.unionByName(rows).withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
+    else:
+        merged = stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
     staging = f"{path}/_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy(*parts).parquet(staging)
     (read_partitioned(spark, staging, rows.schema).write.mode("overwrite").options(**writer_opts)
@@ -91,6 +106,27 @@ def write_batch(rows: DataFrame, path: str, batch_id: int, partition_col: str |
     w.parquet(f"{path}/batch={batch_id:012d}")
 
 
+def unseen(spark: SparkSession, rows: DataFrame, key: str, path: str, batch_id: int) -> DataFrame:
+    """Rows, one per ``key``, whose key no other batch has recorded under ``path``, however late they come.
+
+    Keys are whole numbers that grow over time; only the blocks that the batch's keys fall in are read.
+    """
+    block = F.floor(F.col(key) / KEY_BLOCK)
+    blocks = [r[0] for r in rows.select(block).distinct().collect()]
+    known = [p for p in (f"{path}/block={b}" for b in blocks) if _exists(spark, p)]
+    fresh = rows.dropDuplicates([key])
+    if not known:
+        return fresh
+    seen = spark.read.schema(f"{key} BIGINT, block BIGINT, batch BIGINT").option("basePath", path).parquet(*known)
+    return fresh.join(seen.where(F.col("batch") != batch_id).select(key), key, "left_anti")
+
+
+def record_keys(rows: DataFrame, key: str, path: str, batch_id: int) -> None:
+    """Record the keys of a batch once its rows are written; a re-run batch replaces what it recorded."""
+    (rows.select(key, F.floor(F.col(key) / KEY_BLOCK).alias("block"), F.lit(batch_id).alias("batch"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block", "batch").parquet(path))
+
+
 def write_keyed(rows: DataFrame, path: str, keys: list[str]) -> None:
     """Write a whole table keyed by ``keys``, one row per key; replaces what was there."""
     rows.dropDuplicates(keys).write.mode("overwrite").parquet(path)

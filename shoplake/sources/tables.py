@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.session import shared_dir
-
 ACTOR = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -92,28 +90,6 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.parquet(root)
 
 
-def spread(df: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Spread rows over every core when the input has fewer splits than cores.
-
-    A small landed file can be a single Parquet row group, which Spark reads in one task; the
-    JSON parsing that follows is CPU-bound, so such an input is dealt round-robin to all cores.
-    With ``checkpoint`` the spread rows are also checkpointed to the shared checkpoint folder,
-    which keeps the optimizer from pushing parse-dependent filters of later steps back into the
-    single reading task. Callers that cache the parsed rows right away (the micro-batch sinks)
-    pass ``checkpoint=False``: the cache is the barrier there. Inputs with at least as many
-    splits as cores (every large table) pass through untouched, without a shuffle.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    spread_rows = df.repartition(cores)
-    if not checkpoint:
-        return spread_rows
-    shared_dir(spark)
-    return spread_rows.checkpoint(eager=True)
-
-
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Align ``df`` to ``schema`` by column name: matching columns are cast to the target type,
     missing ones become typed nulls, and columns the schema does not name are dropped."""

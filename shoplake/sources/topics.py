@@ -9,7 +9,7 @@ and ``db_changes`` shapes, so every job above runs unchanged on either source, a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,14 +29,19 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets:
     return reader.load()
 
 
-def as_app_log(records: DataFrame) -> DataFrame:
-    """Kafka records of the app-log topic in the landed ``app_log`` shape.
+# offsets count up in each partition; together with the partition's number they are unique in the topic
+PARTITIONS = 1 << 12
 
-    Offsets are per partition, so the landed ``log_offset`` here is the partition's offset;
-    combine it with ``topic_part`` wherever a global order is needed.
-    """
+
+def _position() -> Column:
+    """A number of its own for every record of a topic, growing with the offset: offset * PARTITIONS + partition."""
+    return F.col("offset").cast("bigint") * PARTITIONS + F.col("partition").cast("bigint")
+
+
+def as_app_log(records: DataFrame) -> DataFrame:
+    """Kafka records of the app-log topic in the landed ``app_log`` shape; ``log_offset`` is unique over partitions."""
     return records.select(
-        F.col("offset").cast("bigint").alias("log_offset"),
+        _position().alias("log_offset"),
         F.col("partition").cast("int").alias("topic_part"),
         F.col("timestamp").cast("timestamp").alias("recv_time"),
         F.col("value").cast("string").alias("value"),
@@ -53,9 +58,13 @@ CHANGE_ENVELOPE = T.StructType([
 
 def as_db_changes(records: DataFrame) -> DataFrame:
     """Kafka records of a binlog change topic (database, table, type, ts, xid, data, old) in the
-    landed ``db_changes`` shape; the change sequence is the record's partition offset."""
+    landed ``db_changes`` shape.
+
+    The change sequence orders the changes of one partition. Changes of one row keep their order if the topic is
+    keyed by the row's table and id, as ``publish_topics`` does.
+    """
     env = F.from_json(F.col("value").cast("string"), CHANGE_ENVELOPE)
-    parsed = records.select(F.col("offset").cast("bigint").alias("change_seq"), env.alias("e"))
+    parsed = records.select(_position().alias("change_seq"), env.alias("e"))
     out = parsed.select(
         "change_seq", F.col("e.xid").alias("xid"), F.col("e.database").alias("db_name"),
         F.col("e.table").alias("table_name"), F.col("e.type").alias("op_type"), F.col("e.ts").alias("ts"),
@@ -65,6 +74,6 @@ def as_db_changes(records: DataFrame) -> DataFrame:
 
 
 def publish_topics(rows: DataFrame, servers: str) -> None:
-    """Publish (topic, value) rows, each to the topic it names, as one batch write."""
-    (rows.select("topic", F.col("value").cast("string").alias("value")).write.format("kafka")
+    """Publish (topic, key, value) rows, each to the topic it names, as one batch write; equal keys keep their order."""
+    (rows.select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")).write.format("kafka")
      .option("kafka.bootstrap.servers", servers).save())

@@ -1,12 +1,10 @@
 """Streaming order-wide table: headers and lines joined as they arrive, in either order.
 
-Both sides come from the change stream's insert facts. The join is a Structured Streaming
-inner join on the order id, bounded in event time: a line pairs with its header only when
-their create times are at most ``bound`` apart, and each side's state is dropped once the
-other side's watermark has moved past that bound, so state never outlives it by more than
-the watermark delay. Each pair is emitted once. The foreachBatch sink widens pairs with the
-dimensions current at write time and upserts them into create_date partitions by detail_id,
-so a replayed change or a re-run batch leaves the table as it was.
+Both sides come from the change stream's insert facts and are stored by creation day, one row per id. Each
+micro-batch joins its new lines to all stored headers and its new headers to all stored lines of the days within
+the bound, so a pair is found when its second side arrives, however much later or older that is than other orders.
+Pairs are widened with the dimensions current at write time and added to create_date partitions by detail_id; a
+replayed change or a re-run batch leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -21,28 +19,43 @@ from shoplake.operators import cdc
 from shoplake.operators.enrich import with_province, with_user
 from shoplake.operators.orders import HEADER_COLUMNS, LINE_COLUMNS, WIDE_COLUMNS
 from shoplake.sources.db_changes import normalize_changes, route_changes
-from shoplake.sources.sinks import upsert_partitions
+from shoplake.sources.sinks import in_partitions, read_partitioned, upsert_partitions
 
 
 def _event_time(text_col: str) -> F.Column:
     return F.try_to_timestamp(F.col(text_col), F.lit("yyyy-MM-dd HH:mm:ss"))
 
 
-def order_pairs_stream(changes: DataFrame, routes: DataFrame, bound: str = "24 hours",
-                       delay: str = "1 hour") -> DataFrame:
-    """Stream of (line, header) pairs whose create times are within ``bound`` of each other."""
-    routed = route_changes(normalize_changes(changes), routes)
-    # a row without a readable create time can never pair, and would never leave the join state
-    headers = (cdc.order_header_facts(routed).withColumn("_ht", _event_time("create_time"))
-               .where(F.col("_ht").isNotNull()).withWatermark("_ht", delay)
-               .select(F.col("id").alias("_hid"), F.col("change_seq").alias("_hseq"), *HEADER_COLUMNS, "_ht"))
-    lines = (cdc.order_line_facts(routed).withColumn("_lt", _event_time("create_time"))
-             .where(F.col("_lt").isNotNull()).withWatermark("_lt", delay)
-             .select(F.col("id").alias("detail_id"), F.col("change_seq").alias("_lseq"), *LINE_COLUMNS, "_lt"))
-    cond = ((lines["order_id"] == headers["_hid"])
-            & (lines["_lt"] >= headers["_ht"] - F.expr(f"INTERVAL {bound}"))
-            & (lines["_lt"] <= headers["_ht"] + F.expr(f"INTERVAL {bound}")))
-    return lines.join(headers, cond, "inner")
+def _order_facts(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Headers and lines of a batch with their creation time and day; a row without a readable time can never pair."""
+    headers = cdc.order_header_facts(routed).withColumn("_ht", _event_time("create_time")).select(
+        F.col("id").alias("_hid"), F.col("change_seq").alias("_hseq"), *HEADER_COLUMNS, "_ht")
+    lines = cdc.order_line_facts(routed).withColumn("_lt", _event_time("create_time")).select(
+        F.col("id").alias("detail_id"), F.col("change_seq").alias("_lseq"), *LINE_COLUMNS, "_lt")
+    return tuple(side.where(F.col(time).isNotNull()).withColumn("_day", F.date_format(time, "yyyy-MM-dd"))
+                 for side, time in ((headers, "_ht"), (lines, "_lt")))
+
+
+def _stored_near(spark: SparkSession, path: str, new: DataFrame, like: DataFrame, bound: str) -> DataFrame:
+    """Stored rows of the days that lie within ``bound`` of the days of ``new``."""
+    first, last = (F.date_format(F.to_timestamp("_day") + sign * F.expr(f"INTERVAL {bound}"), "yyyy-MM-dd") for sign in (-1, 1))
+    days = new.select(F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias("_day")).select(F.col("_day").cast("string"))
+    return read_partitioned(spark, path, like.schema).where(in_partitions(days, ["_day"])).drop("_day")
+
+
+def order_pairs(spark: SparkSession, routed: DataFrame, facts: str, bound: str = "24 hours") -> DataFrame:
+    """Store a batch's headers and lines under ``facts``; returns the (line, header) pairs that they complete."""
+    headers, lines = _order_facts(routed)
+    upsert_partitions(spark, headers, f"{facts}/headers", "_day", ["_hid"], keep="old")
+    upsert_partitions(spark, lines, f"{facts}/lines", "_day", ["detail_id"], keep="old")
+
+    def near(new_lines: DataFrame, new_headers: DataFrame) -> DataFrame:
+        gap = F.expr(f"INTERVAL {bound}")
+        return new_lines.join(new_headers, (F.col("order_id") == F.col("_hid")) & (
+            F.col("_lt") >= F.col("_ht") - gap) & (F.col("_lt") <= F.col("_ht") + gap))
+
+    return near(lines.drop("_day"), _stored_near(spark, f"{facts}/headers", lines, headers, bound)).unionByName(
+        near(_stored_near(spark, f"{facts}/lines", headers, lines, bound), headers.drop("_day")))
 
 
 def write_pairs(spark: SparkSession, pairs: DataFrame, out: str, load_users: Callable[[], DataFrame],
@@ -52,18 +65,25 @@ def write_pairs(spark: SparkSession, pairs: DataFrame, out: str, load_users: Cal
     # a replayed insert can pair twice; the original (smallest change_seq on each side) wins
     first = (wide.withColumn("_o", F.struct("_lseq", "_hseq")).groupBy("detail_id")
              .agg(F.min(F.struct("_o", *[c for c in WIDE_COLUMNS if c != "detail_id"])).alias("_w")))
-    rows = first.select("detail_id", *[F.col(f"_w.{c}").alias(c) for c in WIDE_COLUMNS if c != "detail_id"])
-    if not rows.isEmpty():
+    rows = first.select("detail_id", *[F.col(f"_w.{c}").alias(c) for c in WIDE_COLUMNS if c != "detail_id"]).persist()
+    try:
         upsert_partitions(spark, rows, out, "create_date", ["detail_id"], keep="old")
+    finally:
+        rows.unpersist()
 
 
 def start_order_wide_stream(changes: DataFrame, routes: DataFrame, out: str, checkpoint: str,
                             load_users: Callable[[], DataFrame], load_provinces: Callable[[], DataFrame],
-                            trigger: dict | None = None, bound: str = "24 hours",
-                            delay: str = "1 hour") -> StreamingQuery:
+                            trigger: dict | None = None, bound: str = "24 hours") -> StreamingQuery:
+    """Keep the order-wide table at ``out`` current; headers and lines are stored beside it, in ``out``_facts."""
     spark = changes.sparkSession
     trigger = trigger or {"processingTime": "5 seconds"}
-    return (order_pairs_stream(changes, routes, bound, delay).writeStream
-            .foreachBatch(lambda df, bid: write_pairs(spark, df, out, load_users, load_provinces))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger).start())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        routed = route_changes(normalize_changes(batch), routes).persist()
+        try:
+            write_pairs(spark, order_pairs(spark, routed, f"{out}_facts", bound), out, load_users, load_provinces)
+        finally:
+            routed.unpersist()
+
+    return changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()

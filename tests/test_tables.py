@@ -265,7 +265,7 @@ def test_topic_split_round_trips_to_typed_routes(spark, sf001):
 
 
 def test_topic_records_map_to_landed_shapes(spark):
-    from shoplake.sources.topics import as_app_log, as_db_changes
+    from shoplake.sources.topics import PARTITIONS, as_app_log, as_db_changes
 
     # records made up for the test, in the shape a Kafka source yields
     kafka = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
@@ -274,13 +274,13 @@ def test_topic_records_map_to_landed_shapes(spark):
                                   "app", 3, 42, now)], kafka)
     app = as_app_log(log)
     assert app.schema == SCHEMAS["app_log"]
-    assert [(r.log_offset, r.status) for r in parse_messages(app).collect()] == [(42, "ok")]
+    assert [(r.log_offset, r.status) for r in parse_messages(app).collect()] == [(42 * PARTITIONS + 3, "ok")]
     change = (b'{"database":"shop","table":"order_info","type":"insert","ts":1772400000,"xid":7,'
               b'"data":{"id":5,"total_amount":1.5}}')
     changes_df = as_db_changes(spark.createDataFrame([(None, change, "binlog", 0, 9, now)], kafka))
     assert changes_df.schema == SCHEMAS["db_changes"]
     row = changes_df.first()
-    assert (row.change_seq, row.db_name, row.table_name, row.op_type, row.xid) == (9, "shop", "order_info", "insert", 7)
+    assert (row.change_seq // PARTITIONS, row.db_name, row.table_name, row.op_type, row.xid) == (9, "shop", "order_info", "insert", 7)
     assert normalize_changes(changes_df).select("id").first().id == 5
 
 
