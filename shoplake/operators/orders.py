@@ -3,7 +3,7 @@ order status moves recorded by header updates, and payment speed."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,3 +134,21 @@ def payment_latency(headers: DataFrame, payments: DataFrame, provinces: DataFram
     return per_day.join(names, "province_id", "left").select(
         "pay_date", "province_id", "province_name", "payments", "paid_amount", "avg_minutes", "max_minutes",
         "within_15m", "within_60m")
+
+
+def status_dwell_time(changes: DataFrame) -> DataFrame:
+    """How long orders stayed in each status, by the day the stay ended.
+
+    ``changes`` are inserts and updates of order headers (change_seq, id, ts in seconds, data), replays included. Successive
+    changes with one status are one stay; it lasts until the first change of the next stay, and the last one is not counted.
+    """
+    by_order = Window.partitionBy("id").orderBy("change_seq")
+    status = F.get_json_object("data", "$.order_status")
+    rows = changes.select("change_seq", "id", "ts", status.alias("order_status")).where(
+        F.col("id").isNotNull() & F.col("order_status").isNotNull()).dropDuplicates(["change_seq"])
+    starts = rows.withColumn("_before", F.lag("order_status").over(by_order)).where(
+        F.col("_before").isNull() | (F.col("_before") != F.col("order_status")))
+    stays = starts.withColumn("_end", F.lead("ts").over(by_order)).where(F.col("_end").isNotNull())
+    hours = (F.col("_end") - F.col("ts")) / 3600
+    return stays.groupBy(F.date_format(F.timestamp_seconds("_end"), "yyyy-MM-dd").alias("dt"), "order_status").agg(
+        F.count("*").alias("stays"), F.avg(hours).alias("avg_hours"), F.max(hours).alias("max_hours"))

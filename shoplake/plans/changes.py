@@ -99,3 +99,10 @@ def payment_latency(spark: SparkSession, root: str) -> DataFrame:
     """Minutes from order creation to payment, per payment day and order province."""
     headers, payments = cdc.headers_and_payments(routed_changes(spark, root))
     return orders.payment_latency(headers, payments, read_table(spark, root, "provinces"))
+
+
+def status_dwell_time(spark: SparkSession, root: str) -> DataFrame:
+    """How long orders stay in each status before their next move, per day."""
+    headers = routed_changes(spark, root).where(
+        (F.col("kind") == "fact") & (F.col("table_name") == "order_info") & F.col("op").isin("I", "U"))
+    return orders.status_dwell_time(headers)

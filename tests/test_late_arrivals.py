@@ -98,3 +98,10 @@ def test_page_is_in_order_of_relevance(spark):
     for column in ("create_time", "order_price", "province_name", "sku_num", "total_amount", "user_age", "user_gender"):
         wide = wide.withColumn(column, F.lit(None).cast("string"))
     assert [r.detail_id for r in search.detail_by_item(wide, "red", "2026-03-02").collect()] == [1, 2, 0]
+
+
+def test_stays_end_with_the_next_status(spark):
+    steps = [(1, 0, "1001"), (2, 3600, "1001"), (3, 7200, "1002"), (3, 7200, "1002"), (4, 10800, "1001"), (5, 90000, "1004")]
+    rows = spark.createDataFrame([(seq, 7, ts, json.dumps({"order_status": s})) for seq, ts, s in steps], "change_seq long, id long, ts long, data string")
+    assert sorted(map(tuple, orders.status_dwell_time(rows).collect())) == [
+        ("1970-01-01", "1001", 1, 2.0, 2.0), ("1970-01-01", "1002", 1, 1.0, 1.0), ("1970-01-02", "1001", 1, 22.0, 22.0)]
