@@ -109,6 +109,12 @@ def first_version(facts: DataFrame, key: str = "id") -> DataFrame:
     return facts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def latest_per_key(dims: DataFrame) -> DataFrame:
+    """Of each (dim_table, id) the change with the largest change_seq."""
+    w = Window.partitionBy("dim_table", "id").orderBy(F.col("change_seq").desc())
+    return dims.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def dim_snapshot(routed: DataFrame, deletes: str = "apply") -> DataFrame:
     """Current row of every dimension table, keyed by (upper-case table, id as text).
 
@@ -119,8 +125,7 @@ def dim_snapshot(routed: DataFrame, deletes: str = "apply") -> DataFrame:
         raise ValueError("deletes must be 'apply' or 'keep'")
     dims = routed.where((F.col("kind") == "dim") & F.col("is_object") & F.col("id_text").isNotNull()).select(
         F.upper("table_name").alias("dim_table"), F.col("id_text").alias("id"), "data", "op", "change_seq")
-    w = Window.partitionBy("dim_table", "id").orderBy(F.col("change_seq").desc())
-    latest = dims.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    latest = latest_per_key(dims)
     if deletes == "apply":
         latest = latest.where(F.col("op") != "D")
     return latest

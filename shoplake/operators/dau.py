@@ -35,7 +35,7 @@ def first_per_day(entries: DataFrame, order: tuple[str, ...] = ("ts", "log_offse
 
 def enrich_dau(first: DataFrame, users: DataFrame, provinces: DataFrame) -> DataFrame:
     """Add buyer gender and age (as of the activity day) and the province's attributes."""
-    wide = with_user(first, users, F.col("user_id").try_cast("bigint"), F.to_date(F.col("dt")))
+    wide = with_user(first, users, F.col("user_id").try_cast("bigint"), F.to_date(F.col("dt")), "mid")
     wide = with_province(wide, provinces, F.col("province_id").try_cast("bigint"))
     return wide.select(*DAU_COLUMNS)
 

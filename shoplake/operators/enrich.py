@@ -4,7 +4,8 @@ Both are left joins: a missing user, province or birthday leaves nulls and the r
 Neither side is hinted: the province table is tiny and is broadcast once the planner has seen
 its size, while the user dimension grows with the business, so adaptive execution chooses
 between a broadcast and a sort-merge join, and splits a hot user's partition if one buyer
-dominates.
+dominates. Rows without a user are many; each gets a key of its own that no user has, so that they
+do not meet in one task.
 """
 
 from __future__ import annotations
@@ -15,10 +16,14 @@ from pyspark.sql import functions as F
 from shoplake.functions.time import completed_years
 
 
-def with_user(df: DataFrame, users: DataFrame, user_key: Column, as_of: Column) -> DataFrame:
-    """Add ``user_gender`` and ``user_age`` (completed years from birthday to ``as_of``)."""
-    u = users.select(F.col("id").alias("_uid"), F.col("gender").alias("_gender"), F.col("birthday").alias("_bday"))
-    joined = df.withColumn("_ukey", user_key).join(u, F.col("_ukey") == F.col("_uid"), "left")
+def with_user(df: DataFrame, users: DataFrame, user_key: Column, as_of: Column, row_key: str) -> DataFrame:
+    """Add ``user_gender`` and ``user_age`` (completed years from birthday to ``as_of``).
+
+    ``row_key`` names a column with many values, by which rows without a user are spread.
+    """
+    u = users.where(F.col("id").isNotNull()).select(F.col("id").cast("string").alias("_uid"), F.col("gender").alias("_gender"), F.col("birthday").alias("_bday"))
+    no_user = F.concat(F.lit("none "), F.coalesce(F.col(row_key).cast("string"), F.lit("")))
+    joined = df.withColumn("_ukey", F.coalesce(user_key.cast("string"), no_user)).join(u, F.col("_ukey") == F.col("_uid"), "left")
     return (joined.withColumn("user_gender", F.col("_gender"))
             .withColumn("user_age", completed_years(F.col("_bday"), as_of))
             .drop("_ukey", "_uid", "_gender", "_bday"))

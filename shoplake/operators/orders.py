@@ -42,7 +42,7 @@ def order_wide(headers: DataFrame, lines: DataFrame, users: DataFrame, provinces
     """One row per order line joined to its header, province and buyer (age as of the header's date)."""
     pairs = pair_lines(headers, lines)
     wide = with_province(pairs, provinces, F.col("province_id"))
-    wide = with_user(wide, users, F.col("user_id"), F.try_to_date(F.col("create_date"), "yyyy-MM-dd"))
+    wide = with_user(wide, users, F.col("user_id"), F.try_to_date(F.col("create_date"), "yyyy-MM-dd"), "detail_id")
     return wide.select(*WIDE_COLUMNS)
 
 

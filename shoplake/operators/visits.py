@@ -18,6 +18,8 @@ from shoplake.functions.time import utc_day
 
 # views are numbered inside (device, minute) groups: small enough for the busiest device
 BUCKET_MS = 60_000
+# what the visit reports read of a page view, beside its log offset
+VIEW_COLUMNS = ["mid", "ts", "page_id", "last_page_id", "during_time", "is_new", "channel"]
 VISIT_COLUMNS = ["mid", "visit_no", "start_ts", "end_ts", "pages", "duration_ms", "entry_page", "exit_page",
                  "is_new", "channel", "dt"]
 

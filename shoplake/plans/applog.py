@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.time import utc_day
 from shoplake.operators import logsplit
 from shoplake.session import ensure_utc, run_dir
 from shoplake.sources.app_log import message_status, parse_messages
@@ -57,6 +58,12 @@ def page_view_log(spark: SparkSession, root: str) -> DataFrame:
     return logsplit.page_view_log(parsed_app_log(spark, root))
 
 
+def write_page_views(spark: SparkSession, root: str, out: str) -> None:
+    """Store typed page views by day; ``plans.serving`` answers traffic and visit reports from them."""
+    views = page_view_log(spark, root).withColumn("dt", utc_day(F.col("ts")))
+    views.write.mode("overwrite").partitionBy("dt").parquet(out)
+
+
 def display_log(spark: SparkSession, root: str) -> DataFrame:
     return logsplit.display_log(parsed_app_log(spark, root))
 

@@ -7,25 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.time import utc_day
-from shoplake.operators import cdc, logsplit, reports, visits
+from shoplake.operators import cdc, logsplit, orders, reports, visits
 from shoplake.plans.applog import parsed_app_log
-from shoplake.plans.changes import order_wide_frame, routed_changes
+from shoplake.plans.changes import order_sides, routed_changes
+from shoplake.session import written
 from shoplake.sources.tables import read_table
 
 AS_OF = "2026-03-16"
 DAYS = 7
 
 
-def page_views(spark: SparkSession, root: str) -> DataFrame:
-    return logsplit.page_view_log(parsed_app_log(spark, root))
-
-
 def window_views(spark: SparkSession, root: str, as_of: str, days: int) -> DataFrame:
     # copies of a message are equal, so days are cut before the shuffle that removes them
     parsed = reports.views_in_window(parsed_app_log(spark, root), as_of, days)
     return logsplit.page_view_log(parsed).withColumn("dt", utc_day(F.col("ts")))
 
 
+def visit_inputs(spark: SparkSession, root: str, as_of: str, days: int) -> DataFrame:
+    """Window views for the visit reports, which read them twice: to number a device's views and to carry totals forward."""
+    columns = ["log_offset", *visits.VIEW_COLUMNS]
+    return written(spark, window_views(spark, root, as_of, days).select(*columns), "window_views")
+
+
 def pv_trend(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
     return reports.pv_trend(window_views(spark, root, as_of, days))
 
@@ -48,19 +51,20 @@ def conversion_funnel(spark: SparkSession, root: str, as_of: str = AS_OF, days:
 
 def visit_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Every device's visits over all landed page views."""
-    return visits.sessions(page_views(spark, root))
+    views = logsplit.page_view_log(parsed_app_log(spark, root)).select("log_offset", *visits.VIEW_COLUMNS)
+    return visits.sessions(written(spark, views, "page_views"))
 
 
 def new_visit_stats(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
-    return visits.visit_stats_by_new(visits.sessions(window_views(spark, root, as_of, days)))
+    return visits.visit_stats_by_new(visits.sessions(visit_inputs(spark, root, as_of, days)))
 
 
 def channel_bounce(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
-    return visits.bounce_by_channel(visits.sessions(window_views(spark, root, as_of, days)))
+    return visits.bounce_by_channel(visits.sessions(visit_inputs(spark, root, as_of, days)))
 
 
 def page_paths(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
-    return visits.page_paths(window_views(spark, root, as_of, days))
+    return visits.page_paths(visit_inputs(spark, root, as_of, days))
 
 
 def _headers_and_users(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -84,7 +88,9 @@ def order_total(spark: SparkSession, root: str, as_of: str = AS_OF, days: int =
 
 
 def window_lines(spark: SparkSession, root: str, as_of: str, days: int) -> DataFrame:
-    return reports.headers_in_window(order_wide_frame(spark, root), as_of, days)
+    """Order lines with their header's columns; headers outside the window are left out before the join."""
+    headers, lines = order_sides(spark, root)
+    return orders.pair_lines(reports.headers_in_window(headers, as_of, days), lines)
 
 
 def orders_by_area(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
@@ -108,5 +114,7 @@ def top_brands(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = D
 
 def display_click_through(spark: SparkSession, root: str) -> DataFrame:
     """How often a product shown in each display slot is opened later in the same visit."""
-    parsed = parsed_app_log(spark, root)
-    return visits.display_click_through(logsplit.page_view_log(parsed), logsplit.display_log(parsed))
+    pages = parsed_app_log(spark, root).where((F.col("status") == "ok") & F.col("page").isNotNull()).select(
+        "log_offset", "status", "common", "page", "displays", "ts")
+    pages = written(spark, pages, "shown_pages")
+    return visits.display_click_through(logsplit.page_view_log(pages), logsplit.display_log(pages))

@@ -28,11 +28,17 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return fs.exists(hpath)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right under ``path``; none if it does not exist."""
+    fs, hpath = _fs_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this module created earlier in the same call."""
     fs, hpath = _fs_path(spark, path)
@@ -67,7 +73,7 @@ def upsert_partitions(spark: SparkSession, rows: DataFrame, path: str, partition
     parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
     rows = rows.dropDuplicates(keys)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if not _exists(spark, path):
+    if not exists(spark, path):
         rows.write.mode("overwrite").options(**writer_opts).partitionBy(*parts).parquet(path)
         return
     stored = read_partitioned(spark, path, rows.schema)
@@ -113,7 +119,7 @@ def unseen(spark: SparkSession, rows: DataFrame, key: str, path: str, batch_id:
     """
     block = F.floor(F.col(key) / KEY_BLOCK)
     blocks = [r[0] for r in rows.select(block).distinct().collect()]
-    known = [p for p in (f"{path}/block={b}" for b in blocks) if _exists(spark, p)]
+    known = [p for p in (f"{path}/block={b}" for b in blocks) if exists(spark, p)]
     fresh = rows.dropDuplicates([key])
     if not known:
         return fresh
@@ -134,6 +140,6 @@ def write_keyed(rows: DataFrame, path: str, keys: list[str]) -> None:
 
 def read_day(spark: SparkSession, path: str, schema: T.StructType, date_col: str, date: str) -> DataFrame:
     """One day of a day-partitioned table; an absent table gives an empty frame, not an error."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return read_partitioned(spark, path, schema).where(F.col(date_col) == date)

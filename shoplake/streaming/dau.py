@@ -24,9 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake.functions.time import utc_day
 from shoplake.operators import dau, logsplit
 from shoplake.sources.app_log import parse_messages
-from shoplake.sources.sinks import read_partitioned, upsert_partitions
+from shoplake.sources.sinks import in_partitions, read_partitioned, upsert_partitions
 
-OFFSET_BLOCK = 1_000_000
+OFFSET_BLOCK = 10_000
 LATENESS_MS = 48 * 3_600_000
 
 
@@ -46,14 +46,14 @@ def latest_before(messages: DataFrame, prior_max: int | None, block: int = OFFSE
 
 
 def _prior_max(spark: SparkSession, progress: str, batch_id: int) -> int | None:
+    """The largest event time up to the batch before, which recorded it for all batches so far."""
     try:
-        p = spark.read.schema("max_ts BIGINT, batch BIGINT").parquet(progress)
+        p = spark.read.schema("max_ts BIGINT").parquet(f"{progress}/batch={batch_id - 1:012d}")
     except Exception as exc:  # no batch has finished yet
         if "PATH_NOT_FOUND" in str(exc):
             return None
         raise
-    row = p.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()
-    return row[0] if row else None
+    return p.agg(F.max("max_ts")).first()[0]
 
 
 def on_time_entries(parsed: DataFrame, prior_max: int | None, lateness_ms: int = LATENESS_MS) -> DataFrame:
@@ -89,18 +89,18 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
                   load_users: Callable[[], DataFrame], load_provinces: Callable[[], DataFrame]) -> None:
     parsed = parse_messages(batch).persist()
     progress = f"{out}/_progress"
-    entries = on_time_entries(parsed, _prior_max(spark, progress, batch_id)).persist()
+    prior = _prior_max(spark, progress, batch_id)
+    entries = on_time_entries(parsed, prior).persist()
     rows = dau.enrich_dau(dau_batch_rows(entries), load_users(), load_provinces()).persist()
     try:
         table = f"{out}/dau"
         if not rows.isEmpty():
             upsert_partitions(spark, rows, table, "dt", ["mid", "dt"], keep="old")
-            touched = rows.select("dt").distinct()
-            stored = read_partitioned(spark, table, rows.schema).join(touched, "dt", "left_semi")
+            stored = read_partitioned(spark, table, rows.schema).where(in_partitions(rows, ["dt"]))
             upsert_partitions(spark, dau.hourly_counts(stored), f"{out}/dau_hourly", "dt", ["dt", "hr"], keep="new")
         batch_stage_counts(parsed, entries).write.mode("overwrite").parquet(
             f"{out}/_stage_counts/batch={batch_id:012d}")
-        parsed.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(f"{progress}/batch={batch_id:012d}")
+        parsed.agg(F.greatest(F.lit(prior).cast("bigint"), F.max("ts")).alias("max_ts")).write.mode("overwrite").parquet(f"{progress}/batch={batch_id:012d}")
     finally:
         rows.unpersist()
         entries.unpersist()

@@ -61,7 +61,7 @@ def order_pairs(spark: SparkSession, routed: DataFrame, facts: str, bound: str =
 def write_pairs(spark: SparkSession, pairs: DataFrame, out: str, load_users: Callable[[], DataFrame],
                 load_provinces: Callable[[], DataFrame]) -> None:
     wide = with_province(pairs, load_provinces(), F.col("province_id"))
-    wide = with_user(wide, load_users(), F.col("user_id"), F.try_to_date(F.col("create_date"), "yyyy-MM-dd"))
+    wide = with_user(wide, load_users(), F.col("user_id"), F.try_to_date(F.col("create_date"), "yyyy-MM-dd"), "detail_id")
     # a replayed insert can pair twice; the original (smallest change_seq on each side) wins
     first = (wide.withColumn("_o", F.struct("_lseq", "_hseq")).groupBy("detail_id")
              .agg(F.min(F.struct("_o", *[c for c in WIDE_COLUMNS if c != "detail_id"])).alias("_w")))

@@ -48,7 +48,8 @@ def test_older_change_leaves_the_snapshot(spark, tmp_path):
     for part, rows in enumerate([[(9, "delete", "a"), (3, "insert", "b")], [(5, "update", "a"), (8, "update", "b")], [(7, "update", "b")]]):
         land(spark, "db_changes", landed, part, [change(s, "user_info", op, {"id": 1 if who == "a" else 2, "name": s}) for s, op, who in rows])
         cdc_router.start_cdc_router(stream_table(spark, str(landed), "db_changes", 1), lambda: routes, f"{tmp_path}/out",
-                                    f"{tmp_path}/cp", TO_END).awaitTermination()
+                                    f"{tmp_path}/cp", TO_END, merge_every=2).awaitTermination()
+    assert (tmp_path / "out/dim_snapshot/merged/batch=000000000001/_SUCCESS").exists()
     assert [(r.id, r.change_seq) for r in cdc_router.read_snapshot(spark, f"{tmp_path}/out").collect()] == [("2", 8)]
 
 

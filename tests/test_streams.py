@@ -13,10 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators import logsplit
-from shoplake.plans import applog, changes, streams
+from shoplake.operators.dau import DAU_COLUMNS
+from shoplake.plans import applog, changes, dau as dau_jobs, streams
 from shoplake.sources.app_log import parse_messages
 from shoplake.sources.tables import SCHEMAS, read_table, stream_table
 from shoplake.streaming import cdc_router, log_split
+from tests.conftest import as_bag
 
 ONE_PASS = {"availableNow": True}
 
@@ -127,6 +129,10 @@ def test_dau_stream_matches_brute_force(spark, sf001, dau_run):
     table = spark.read.schema(streams.dau_table_schema()).parquet(f"{dau_run}/dau")
     got = {(r.mid, r.dt): (r.ts, r.hr) for r in table.collect()}
     assert got == brute_force_dau(spark, sf001)
+    # where the first view to arrive is also the day's first, the whole row is that of the batch table
+    batch = {(r.mid, r.ts): r for r in dau_jobs.dau_frame(spark, sf001).collect()}
+    same = [(r, batch[r.mid, r.ts]) for r in table.select(*DAU_COLUMNS).collect() if (r.mid, r.ts) in batch]
+    assert len(same) > len(batch) / 2 and all(a == b for a, b in same)
 
 
 def test_dau_hourly_stream_sums(spark, dau_run):
@@ -140,10 +146,10 @@ def test_dau_hourly_stream_sums(spark, dau_run):
 
 
 def test_order_wide_stream_is_batch_within_bound(spark, sf001):
-    got = {r.detail_id for r in streams.order_wide_stream(spark, sf001).select("detail_id").collect()}
-    batch = {r.detail_id for r in changes.order_wide_frame(spark, sf001).select("detail_id").collect()}
+    got = streams.order_wide_stream(spark, sf001).collect()
     misses = {r.detail_id for r in changes.order_join_misses(spark, sf001).collect()}
-    assert got == batch - misses
+    batch = [r for r in changes.order_wide_frame(spark, sf001).collect() if r.detail_id not in misses]
+    assert as_bag(got) == as_bag(batch)
 
 
 def test_routing_is_reread_every_batch(spark, data_root):
@@ -234,6 +240,4 @@ def test_dau_stream_stage_counts(spark, sf001, dau_run):
 
 
 def applog_stage_counts(spark, root):
-    from shoplake.plans import dau as dau_jobs
-
     return dau_jobs.dau_stage_counts(spark, root).collect()

@@ -10,9 +10,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from shoplake.functions.time import completed_years
+from shoplake.functions.time import completed_years, utc_day
 from shoplake.operators import cdc, logsplit, orders, visits
-from shoplake.plans import applog, changes, dashboard, dau
+from shoplake.plans import applog, changes, dashboard, dau, search
 from shoplake.sources.app_log import parse_messages
 from shoplake.sources.db_changes import normalize_changes, route_changes
 from shoplake.sources.sinks import read_partitioned, upsert_partitions
@@ -209,6 +209,35 @@ def test_click_through_forms_no_pairs(spark, sf001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_reports_read_the_landed_log_once(spark, sf001):
+    # what a report uses several times was written before; the plan reads that and not the landed table
+    for job in (dashboard.visit_sessions, dashboard.page_paths, dashboard.channel_bounce, dashboard.display_click_through,
+                search.sku_relevance, search.detail_by_item):
+        files = job(spark, sf001).inputFiles()
+        assert not [f for f in files if "app_log.parquet" in f or "db_changes.parquet" in f], job.__name__
+
+
+def test_order_reports_join_only_what_they_use(spark, sf001):
+    for job in (dashboard.orders_by_category, dashboard.top_products, dashboard.top_brands):
+        assert not [f for f in job(spark, sf001).inputFiles() if "provinces" in f]
+
+
+def test_route_counts_count_every_written_row(spark, sf001):
+    parsed = applog.parsed_app_log(spark, sf001)
+    keys = logsplit.route_keys(parsed).select("route", utc_day(F.col("ts")).alias("dt")).collect()
+    assert {(r.route, r.dt): r.rows for r in applog.log_route_counts(spark, sf001).collect()} == Counter(map(tuple, keys))
+
+
+def test_snapshot_keeps_deleted_rows_on_request(spark):
+    routes = spark.createDataFrame([("user_info", "dim", None)], SCHEMAS["route_tables"])
+    # changes made up for the test: user 1 leaves, user 2 stays
+    rows = [(1, 1, "shop", "user_info", "insert", 1, '{"id":1}', None), (2, 2, "shop", "user_info", "delete", 2, '{"id":1,"name":"last"}', None),
+            (3, 3, "shop", "user_info", "insert", 3, '{"id":2}', None)]
+    routed = route_changes(normalize_changes(spark.createDataFrame(rows, SCHEMAS["db_changes"])), routes)
+    assert {(r.id, r.op, r.data) for r in cdc.dim_snapshot(routed, "keep").collect()} == {("1", "D", '{"id":1,"name":"last"}'), ("2", "I", '{"id":2}')}
+    assert [r.id for r in cdc.dim_snapshot(routed, "apply").collect()] == ["2"]
+
+
 def test_first_per_day_uses_partial_group_limit(spark, sf001):
     plan = dau.first_entries(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
@@ -306,3 +335,23 @@ def test_serving_from_stored_tables(spark, sf001):
         page = serving.detail_by_item(spark, wide_path, wide.schema, item, "2026-03-10", 1, 5).collect()
         assert sorted(r.detail_id for r in page) == sorted(
             r.detail_id for r in search_jobs.detail_by_item(spark, sf001, item, "2026-03-10", 1, 5).collect())
+        assert [tuple(r) for r in serving.spend_by_gender(spark, wide_path, wide.schema, item, "2026-03-10").collect()] == [
+            tuple(r) for r in search_jobs.spend_by_gender(spark, sf001, item, "2026-03-10").collect()]
+        assert sorted(map(tuple, serving.spend_by_age_band(spark, wide_path, wide.schema, item, "2026-03-10").collect())) == sorted(
+            map(tuple, search_jobs.spend_by_age_band(spark, sf001, item, "2026-03-10").collect()))
+        score = lambda rows: sorted((r.detail_id, round(r.score, 9)) for r in rows.collect())
+        assert score(serving.sku_relevance(spark, wide_path, wide.schema, item, "2026-03-10")) == score(
+            search_jobs.sku_relevance(spark, sf001, item, "2026-03-10"))
+
+
+def test_traffic_reports_from_stored_views(spark, sf001, tmp_path):
+    from shoplake.operators import reports
+    from shoplake.plans import serving
+
+    applog.write_page_views(spark, sf001, f"{tmp_path}/views")
+    schema = applog.page_view_log(spark, sf001).withColumn("dt", F.lit("")).schema
+    views = serving.window_views(spark, f"{tmp_path}/views", schema, dashboard.AS_OF, dashboard.DAYS)
+    bag = lambda rows: sorted(map(tuple, rows.collect()), key=repr)
+    assert bag(reports.uv_trend(views)) == bag(dashboard.uv_trend(spark, sf001))
+    assert bag(visits.page_paths(views)) == bag(dashboard.page_paths(spark, sf001))
+    assert "PartitionFilters: [isnotnull(dt" in views._jdf.queryExecution().executedPlan().toString()
