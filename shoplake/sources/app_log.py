@@ -40,9 +40,10 @@ NESTED_FIELDS: dict[str, T.DataType] = {
 }
 RECORD = T.StructType(
     [T.StructField(n, t) for n, t in NESTED_FIELDS.items()]
-    + [T.StructField("err", T.StringType()), T.StructField("ts", T.StringType()),
-       T.StructField(CORRUPT, T.StringType())]
+    + [T.StructField("err", T.StringType()), T.StructField("ts", T.StringType())]
 )
+# the parser stops behind the first object, so a message is read as the only element of an array: text behind it is an error
+WRAPPED = T.StructType([T.StructField("only", T.ArrayType(RECORD)), T.StructField(CORRUPT, T.StringType())])
 # a closing brace that something follows which cannot follow inside a record, or another object
 TRAILING = r"\}\s*([^,\]\}\s]|,\s*\{)"
 # the same record with every top-level field kept as raw JSON text
@@ -67,15 +68,16 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     'no_ts' for rejects), the parsed blocks ``common``, ``page``, ``displays``, ``actions``,
     ``start``, the raw ``err`` text, and ``ts`` (BIGINT, null when unusable).
     """
-    parsed = raw.withColumn("_j", F.from_json("value", RECORD, JSON_OPTIONS))
-    parsed = parsed.withColumn("_nested_ok", F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull())
-    # the parser stops behind the first object; where more may follow, the text must also be one element of an array
+    wrapped = F.concat(F.lit('{"only":['), "value", F.lit("]}"))
+    parsed = raw.withColumn("_w", F.from_json(wrapped, WRAPPED, JSON_OPTIONS))
+    parsed = parsed.withColumn("_j", F.when(F.col(f"_w.{CORRUPT}").isNull() & (F.size("_w.only") == 1), F.col("_w.only")[0]))
+    parsed = parsed.withColumn("_nested_ok", F.col("_j").isNotNull())
+    parsed = parsed.withColumn("_f", F.when(~F.col("_nested_ok") & F.col("value").rlike(r"\}\s*$"),
+                                            F.from_json("value", FLAT_RECORD, JSON_OPTIONS)))
     alone = ~F.col("value").rlike(TRAILING) | F.coalesce(
         F.size(F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(T.StringType()))) == 1, F.lit(False))
-    parsed = parsed.withColumn("_f", F.when(~F.col("_nested_ok") & F.col("_j").isNotNull(),
-                                            F.from_json("value", FLAT_RECORD, JSON_OPTIONS)))
-    parsed = parsed.withColumn("_object", F.col("value").rlike(r"\}\s*$") & alone & (
-        F.col("_nested_ok") | (F.col("_f").isNotNull() & F.col(f"_f.{CORRUPT}").isNull())))
+    parsed = parsed.withColumn("_object", F.col("_nested_ok") | (
+        F.col("_f").isNotNull() & F.col(f"_f.{CORRUPT}").isNull() & alone))
     parsed = parsed.withColumn("_refit", ~F.col("_nested_ok") & F.col("_object"))
 
     def field(name: str) -> Column:
@@ -106,7 +108,9 @@ def parse_messages(raw: DataFrame) -> DataFrame:
         .when(F.col("common").isNull(), "no_common")
         .when(F.col("ts").isNull(), "no_ts")
     )
-    return parsed.withColumn("status", status).withColumn("reason", reason).drop("_object")
+    # as a generated row: a filter on parsed columns stays above it, where it would otherwise parse the text again per column
+    row = F.struct(*NESTED_FIELDS, "err", "ts", status.alias("status"), reason.cast("string").alias("reason"))
+    return parsed.select(*raw.columns, F.inline(F.array(row)))
 
 
 def with_event_day(df: DataFrame) -> DataFrame:
