@@ -1,6 +1,7 @@
 """Turn raw documents into a training mix: five stages, each written as Parquet before the next reads it.
 
-Rows that repeat a doc_id stay or go together in every stage, and a row with a null doc_id is never dropped before the mix.
+A document is known by its doc_id and its text as it was landed, so rows that share a doc_id, or have none, are judged
+each by its own text. The first stage adds this key as the column ``row``, and the last one leaves it out.
 """
 
 from __future__ import annotations
@@ -17,17 +18,26 @@ from shoplake.llm.substrings import remove_repeats
 from shoplake.session import run_dir
 
 
+def by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the key of each row in place of its doc_id, for operators that name their results by doc_id."""
+    return docs.withColumn("doc_id", F.col("row"))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, fitted to the labelled ones, gives a quality of at least 0.3."""
+    # Rows without an id come last in the order of keys.
+    docs = docs.withColumn("row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")))
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    poor = score_quality(docs, labels).where("score < 0.3")
-    return docs.join(poor.select("doc_id"), "doc_id", "left_anti")
+    labels = docs.select("doc_id", "row").distinct().join(labels, "doc_id").select(F.col("row").alias("doc_id"), "label")
+    poor = score_quality(by_row(docs), labels).where("score < 0.3")
+    return docs.join(poor.select(F.col("doc_id").alias("row")), "row", "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id."""
-    copies = near_duplicates(docs, shingle=3, bits=2).where("doc_id != component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
+    """Of each group of near-duplicates one row: that with the smallest id, and of equal rows only one."""
+    copies = near_duplicates(by_row(docs), shingle=3, bits=2).where("doc_id != component_id")
+    single = docs.groupBy("row").agg(F.min(F.struct(*[c for c in docs.columns if c != "row"])).alias("doc")).select("row", "doc.*")
+    return single.join(copies.select(F.col("doc_id").alias("row")), "row", "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +59,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes words from, with their size and how many words it takes, repeats counted."""
     taken = mix_sources(sized(docs), one_two_three, most=3).where("taken > 0").groupBy("doc_id").agg(
         F.max("size").alias("size"), F.max("taken").alias("taken"))
-    return docs.join(taken, "doc_id")
+    return docs.join(taken, "doc_id").drop("row")
 
 
 STAGES = [

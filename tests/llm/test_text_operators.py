@@ -226,3 +226,11 @@ def test_pipeline_handles_odd_documents(spark, docs, tmp_path):
     found = corpus_pipeline.run(spark, str(tmp_path))
     assert {"doc_id", "text", "source", "taken"} <= set(found.columns)
     assert found.count() > 0
+
+
+def test_near_duplicates_leave_one_row(spark):
+    rows = [(1, "landed twice and clean"), (1, "landed twice and clean"), (None, "landed twice and clean"), (None, "another text with no id at all")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn(
+        "row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")))
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(((r.doc_id, r.text) for r in found), key=str) == [rows[0], rows[3]]
