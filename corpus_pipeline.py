@@ -51,15 +51,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no 10-word window of a benchmark item."""
-    leaks = find_benchmark(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10).where(F.size("items") > 0)
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    leaks = find_benchmark(by_row(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10).where(F.size("items") > 0)
+    return docs.join(leaks.select(F.col("doc_id").alias("row")), "row", "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes words from, with their size and how many words it takes, repeats counted."""
-    taken = mix_sources(sized(docs), one_two_three, most=3).where("taken > 0").groupBy("doc_id").agg(
-        F.max("size").alias("size"), F.max("taken").alias("taken"))
-    return docs.join(taken, "doc_id").drop("row")
+    taken = mix_sources(sized(by_row(docs)), one_two_three, most=3).where("taken > 0")
+    return docs.join(taken.select(F.col("doc_id").alias("row"), "size", "taken"), "row").drop("row")
 
 
 STAGES = [

@@ -234,3 +234,19 @@ def test_near_duplicates_leave_one_row(spark):
         "row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")))
     found = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted(((r.doc_id, r.text) for r in found), key=str) == [rows[0], rows[3]]
+
+
+def test_pipeline_judges_rows_by_their_own_text(spark, tmp_path):
+    # Texts made up for the test: random words, so that none resembles another.
+    draw = random.Random(8)
+    text = lambda n: " ".join("".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(n))
+    twice, leaked, short, long, unnamed, other, copied = (text(n) for n in (60, 50, 20, 200, 70, 45, 80))
+    rows = [(1, twice), (1, twice), (2, leaked), (2, short), (2, long), (None, unnamed), (None, unnamed), (None, other), (3, copied), (None, copied)]
+    spark.createDataFrame([(d, t, "en", "web", len(t)) for d, t in rows], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(9, None)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    expected = [(1, twice), (2, short), (2, long), (None, unnamed), (None, other), (3, copied)]
+    assert sorted(((r.doc_id, r.text) for r in found), key=str) == sorted(expected, key=str)
+    assert all(r.size == r.taken == len(r.text.split()) for r in found)
