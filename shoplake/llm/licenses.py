@@ -50,7 +50,8 @@ FAMILIES = [
     ("isc", "isc", r"isc license"),
     ("lgpl-2.1", "lesser", rf"(?:gnu )?lesser general public license{_VERSION} 2 1"),
     ("lgpl-3.0", "lesser", rf"(?:gnu )?lesser general public license{_VERSION} 3(?: 0)?"),
-    ("mit", "mit", r"(?:mit|expat)(?: x11)? license"),
+    ("mit", "mit", r"mit(?: x11)? license"),
+    ("mit", "expat", r"expat(?: x11)? license"),
     ("mpl-1.1", "mozilla", rf"mozilla public license{_VERSION} 1 1"),
     ("mpl-2.0", "mozilla", rf"mozilla public license{_VERSION} 2 0"),
     ("ms-pl", "microsoft", r"microsoft public license"),
@@ -73,8 +74,9 @@ FORMS = [
     ("", r" (?:applies|terms|text|notice|header)", 0.7),
     ("", "", 0.6),
 ]
-#: A text without any of these holds no notice that a rule could match.
-GATE = r"(?i)licen[cs]|rights reserved|public domain|creative commons|\bcc|wtfpl"
+#: A text without any of these holds no notice that a rule could match. They are parts of single words, as the text may
+#: have line breaks or signs between words.
+GATE = r"(?i)licen[cs]|reserved|domain|creative|(?<![a-z0-9])cc|bsd|wtfpl"
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

@@ -145,6 +145,13 @@ def test_licences(spark, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_licences_across_lines_and_signs(spark):
+    texts = {"All rights\nreserved": "proprietary", "in the public-domain": "public-domain", "Creative\nCommons  Attribution": "cc-by", "0BSD": "0bsd",
+             "_CC-BY-SA_": "cc-by-sa", "the Expat License": "mit"}
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [[p.label for p in r.notices] for r in sorted(found, key=lambda r: r.doc_id)] == [[label] for label in texts.values()]
+
+
 def test_archives_round_trip(spark, tmp_path):
     fake = "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\nno length\r\n\r\n"  # made up: looks like records
     html = ["<p>é</p>", fake * 40, None, "", fake * 40, "a\r\n\r\nb", "x" * 5000]
