@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -21,7 +22,9 @@ from shoplake.session import run_dir
 
 MAGIC, LINE, END = b"WARC/1.", "\r\n", b"\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+#: So much is read behind a block at first; longer headers are read on to their end.
 HEADER_BYTES = 1 << 16
+_START = re.compile(rb"WARC/1\.\d+\r\n")
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -63,20 +66,41 @@ def write_archives(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00
     rows.withColumn("content", content).select(record.alias("value")).write.option("lineSep", END.decode()).text(path)
 
 
-def _header(data: bytes, at: int) -> tuple[dict[str, str], int, int] | None:
+class _Part:
+    """The bytes of a file from ``start`` on, as far as they were needed."""
+
+    def __init__(self, file: BinaryIO, start: int, end: int):
+        self.file, self.start, self.data = file, start, b""
+        self.reach(end - start)
+
+    def reach(self, size: int) -> bool:
+        """Read on until there are ``size`` bytes or the file ends; tells whether that gave any."""
+        had = len(self.data)
+        if size > had:
+            self.file.seek(self.start + had)
+            self.data += self.file.read(size - had)
+        return len(self.data) > had
+
+
+def _header(part: _Part, at: int) -> tuple[dict[str, str], int, int] | None:
     """Fields of the record that starts at ``at``, where its content starts, and where the next record does."""
-    stop = data.find(END, at, at + HEADER_BYTES)
-    if stop < 0 or not data.startswith(MAGIC, at):
+    if not (first := _START.match(part.data, at)):
         return None
-    fields = dict(line.split(": ", 1) for line in data[at:stop].decode("utf-8", "replace").split(LINE)[1:] if ": " in line)
+    fields, line = {}, first.end()
+    while (stop := part.data.find(b"\r\n", line)) != line:
+        if stop < 0:
+            if not part.reach(2 * len(part.data) + HEADER_BYTES):
+                return None
+            continue
+        if part.data.startswith(MAGIC, line):  # no field starts so: the first line was part of a payload
+            return None
+        name, colon, value = part.data[line:stop].decode("utf-8", "replace").partition(": ")
+        if colon:
+            fields[name] = value
+        line = stop + 2
     if not (length := fields.get("Content-Length", "")).isdecimal():
         return None
-    return fields, stop + len(END), stop + 2 * len(END) + int(length)
-
-
-def _read(file: BinaryIO, start: int, end: int) -> bytes:
-    file.seek(start)
-    return file.read(end - start)
+    return fields, line + 2, line + 2 + int(length) + len(END)
 
 
 def _exits(batches):
@@ -85,12 +109,13 @@ def _exits(batches):
         rows = []
         for block in batch.to_pylist():
             with open_file(block["path"]) as file:
-                data = _read(file, block["start"], block["end"] + HEADER_BYTES)
-            size, at, nexts = block["end"] - block["start"], 0, {}
-            while 0 <= (at := data.find(MAGIC, at)) < size:
-                if found := _header(data, at):
-                    nexts[at] = found[2]
-                at += 1
+                part = _Part(file, block["start"], block["end"] + HEADER_BYTES)
+                size, at, nexts = block["end"] - block["start"], 0, {}
+                while 0 <= (at := part.data.find(MAGIC, at)) < size:
+                    # Records start on a new line; what is before the block's first bytes isn't known here.
+                    if (at < 2 or part.data.startswith(b"\r\n", at - 2)) and (found := _header(part, at)):
+                        nexts[at] = found[2]
+                    at += 1
             exits: dict[int, int] = {}
             for at in sorted(nexts, reverse=True):
                 exits[at] = exits.get(nexts[at], -1) if nexts[at] < size else nexts[at]
@@ -119,12 +144,15 @@ def _records(batches):
         for block in batch.to_pylist():
             rows, at = [], 0
             with open_file(block["path"]) as file:
-                data = _read(file, block["entry"], block["end"] + HEADER_BYTES)
-                while at < block["end"] - block["entry"] and (found := _header(data, at)):
+                part = _Part(file, block["entry"], block["end"] + HEADER_BYTES)
+                while at < block["end"] - block["entry"]:
+                    if not (found := _header(part, at)):
+                        raise ValueError(f"{block['path']}: no record starts at byte {block['entry'] + at}, before the end of the file")
                     fields, content, after = found
-                    if after > len(data):
-                        data += _read(file, block["entry"] + len(data), block["entry"] + after)
-                    payload = data[content:after - len(END)].partition(END)[2]
+                    part.reach(after)
+                    if len(part.data) < after - len(END):
+                        raise ValueError(f"{block['path']}: the file ends within the record at byte {block['entry'] + at}")
+                    payload = part.data[content:after - len(END)].partition(END)[2]
                     revisit = fields.get("WARC-Type") == "revisit"
                     digest = fields.get("WARC-Payload-Digest", "").removeprefix("sha1:") if revisit else base64.b32encode(hashlib.sha1(payload).digest()).decode()
                     rows.append((block["path"], block["entry"] + at, fields.get("WARC-Type"), fields.get("WARC-Record-ID"), fields.get("WARC-Target-URI"),
@@ -137,8 +165,8 @@ def read_archives(spark: SparkSession, path: str, block_bytes: int = 1 << 24) ->
     """One row for every record of the uncompressed WARC files under ``path``.
 
     Returns path, at (its place in the file), type, record_id, uri, refers_to, payload_bytes, payload_digest (base-32 SHA-1)
-    and payload. Length and digest are those of the full payload, also for revisit records, which hold none. A file is
-    read up to the first place that the chain of records leads to and where no record starts. Empty files have no records.
+    and payload. Length and digest are those of the full payload, also for revisit records, which hold none. A file
+    whose chain of records breaks off before its end raises an error. Empty files have no records.
     """
     blocks = file_blocks(spark, path, block_bytes)
     exits = blocks.mapInArrow(_exits, "path string, at long, exit long").checkpoint()

@@ -169,6 +169,16 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(spark, f"{tmp_path}/empty").count() == 0
 
 
+def test_archives_with_long_headers_and_broken_ends(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "http://" + "u" * (200_000 * (i == 1)), f"page {i}") for i in range(4)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), f"{tmp_path}/w")
+    for block in (90_000, 1 << 20):
+        assert sorted(len(r.uri) for r in warc.read_archives(spark, f"{tmp_path}/w", block).collect()) == [7, 7, 7, 200_007]
+    (tmp_path / "broken").write_bytes(b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nno record")  # made up: damaged on purpose
+    with pytest.raises(Exception, match="no record starts at byte 38"):
+        warc.read_archives(spark, f"{tmp_path}/broken").collect()
+
+
 def test_token_counts(spark, docs, tmp_path):
     (tmp_path / "ranks").write_bytes(b"\n".join(base64.b64encode(bytes([b])) + b" %d" % b for b in range(256)))
     tokens.write_tokens(docs.coalesce(2), f"{tmp_path}/flat", f"{tmp_path}/ranks")
