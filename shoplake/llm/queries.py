@@ -7,11 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.alignment import align_tokenizers
 from shoplake.llm.chunks import fingerprint_edits
 from shoplake.llm.decontaminate import find_benchmark
+from shoplake.llm.digests import sha256_of_ids
 from shoplake.llm.licenses import scan_licenses
 from shoplake.llm.mixing import mix_sources
+from shoplake.llm.prefix_trie import prefix_trie, with_path
 from shoplake.llm.quality import score_quality
+from shoplake.llm.sharding import balance_shards
 from shoplake.llm.simhash import near_duplicates
 from shoplake.llm.substrings import remove_repeats
 from shoplake.llm.tokens import count_tokens, write_tokens
@@ -119,3 +123,28 @@ def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = Non
     path = f"{run_dir(spark, 'tokens')}/flat"
     write_tokens(_read(spark, root, "documents"), path, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     return count_tokens(spark, path)
+
+
+def token_alignment(spark: SparkSession, root: str, vocabularies: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary lie over each document."""
+    folder = vocabularies or os.environ["TOKENIZER_DIR"]
+    found = align_tokenizers(_read(spark, root, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", groups).drop("groups")
+
+
+def conversation_prefixes(conversations: DataFrame) -> DataFrame:
+    """The prefix trie of conversations (conv_id, turns), with a digest of the conversations that end at each node."""
+    paths = with_path(conversations).checkpoint()
+    ends = sha256_of_ids(paths.select(F.col("sequence").alias("key"), F.col("conv_id").alias("id"))).withColumnRenamed("key", "sequence")
+    return prefix_trie(paths).withColumnRenamed("saved_bytes", "saved_tokens").join(ends, "sequence", "left").drop("sequence").withColumn(
+        "ends_sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256))).drop("sha256")
+
+
+def text_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 40 shards of equal numbers, equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _read(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.md5(text).alias("digest"))
+    return balance_shards(docs, F.col("digest"), 40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
