@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.llm.ranges import open_file
 from shoplake.llm.tokens import PATTERN
@@ -45,7 +46,7 @@ class Rows(NamedTuple):
 
     def transposed(self, width: int) -> Rows:
         order = np.argsort(self.columns, kind="stable")
-        return Rows(np.searchsorted(self.columns[order], np.arange(width + 1)), self.row_of()[order])
+        return Rows(np.concatenate([[0], np.cumsum(np.bincount(self.columns, minlength=width))]), self.row_of()[order])
 
 
 def incidence(starts: np.ndarray) -> Rows:
@@ -87,21 +88,15 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 class Tokenizer(NamedTuple):
-    """What the tokens of a vocabulary stand for, and how texts are encoded."""
+    """What the tokens of a vocabulary stand for, and how texts are encoded: as tokens that join to a space and the text, or none."""
 
-    tokens: list[bytes]
     lengths: np.ndarray
-    encode: object
+    encode: Callable[[str], list[int]]
 
-    def encode_whole(self, text: str) -> list[int]:
-        """The text's tokens, or none if they do not join to a space and the text."""
-        ids = self.encode(text)
-        return ids if b"".join([self.tokens[i] for i in ids]) == b" " + text.encode() else []
-
-
-def _named(tokens: dict[int, bytes], encode) -> Tokenizer:
-    table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
-    return Tokenizer(table, np.array([len(t) for t in table]), encode)
+    @property
+    def width(self) -> np.dtype:
+        """The type that tokens are stored in."""
+        return np.min_scalar_type(len(self.lengths) - 1)
 
 
 @lru_cache
@@ -119,11 +114,14 @@ def byte_level(data: bytes) -> Tokenizer:
     fast = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     slow = tokenizers.Tokenizer.from_str(data.decode())
     slow.encode_special_tokens = True
+    lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+    lengths[list(ranks.values())] = [len(t) for t in ranks]
 
     def encode(text: str) -> list[int]:
         text = " " + text
-        return slow.encode(text, add_special_tokens=False).ids if LONG_SPACE.search(text) else fast.encode_ordinary(text)
-    return _named({i: token for token, i in ranks.items()}, encode)
+        ids = slow.encode(text, add_special_tokens=False).ids if LONG_SPACE.search(text) else fast.encode_ordinary(text)
+        return ids if fast.decode_bytes(ids) == text.encode() else []
+    return Tokenizer(lengths, encode)
 
 
 @lru_cache
@@ -133,37 +131,49 @@ def pieces(data: bytes) -> Tokenizer:
 
     model = sentencepiece.SentencePieceProcessor(model_proto=data)
     piece = lambda i: bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
-    return _named({i: piece(i) for i in range(model.get_piece_size())}, model.encode)
+    tokens = [piece(i) for i in range(model.get_piece_size())]
+
+    def encode(text: str) -> list[int]:
+        ids = model.encode(text)
+        return ids if b"".join([tokens[i] for i in ids]) == b" " + text.encode() else []
+    return Tokenizer(np.array([len(t) for t in tokens]), encode)
 
 
 def _codes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a.astype(np.int64) << 32 | b
 
 
-def _encoded(vocabularies) -> object:
+def _starts(rows: list[np.ndarray]) -> np.ndarray:
+    return np.cumsum([0, *map(len, rows)])
+
+
+def _encoded(vocabularies) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Per document its tokens; per block its different links, each with the number of the block's documents that have it."""
-    types = {"a": pa.list_(pa.int32()), "b": pa.list_(pa.int32()), "links": pa.list_(pa.int64()), "documents": pa.list_(pa.int64())}
+    long_list = pa.list_(pa.int64())
+    names = ["doc_id", "block", "a", "b", "links", "documents"]
 
     def block_links(block: int, found: list[np.ndarray], like: pa.DataType) -> pa.RecordBatch:
         links, counts = np.unique(np.concatenate(found), return_counts=True)
-        return pa.record_batch({"doc_id": pa.nulls(1, like), "block": [block], "a": pa.nulls(1, types["a"]), "b": pa.nulls(1, types["b"]),
-                                "links": lists(links, [len(links)]), "documents": lists(counts, [len(links)])})
+        nothing = pa.nulls(1, pa.binary())
+        return pa.record_batch([pa.nulls(1, like), pa.array([block]), nothing, nothing, lists(links, [len(links)]), lists(counts, [len(links)])], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = byte_level(vocabularies.value[0]), pieces(vocabularies.value[1])
+        sides = byte_level(vocabularies.value[0]), pieces(vocabularies.value[1])
         block, size, found, like = TaskContext.get().partitionId() << 32, 0, [], None
         for batch, data, offsets in text_slices(batches, "text"):
-            like, ids = batch.column("doc_id").type, []
+            like, rows = batch.column("doc_id").type, []
             for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 text = data[start:end].tobytes().decode()
-                own = (a.encode_whole(text), b.encode_whole(text)) if text else ([], [])
-                own = tuple(np.array(x if all(own) else [], np.int32) for x in own)
-                ids.append(own)
-                i, j = overlaps(*(np.cumsum(t.lengths[x]) for t, x in zip((a, b), own)))
-                found.append(np.unique(_codes(own[0][i], own[1][j])))
-            flat = [lists(np.concatenate([x[k] for x in ids]), [len(x[k]) for x in ids]) for k in (0, 1)]
-            none = [pa.nulls(len(ids), types[c]) for c in ("links", "documents")]
-            yield pa.record_batch([batch.column("doc_id"), pa.array([block] * len(ids)), *flat, *none], ["doc_id", "block", *types])
+                own = [side.encode(text) for side in sides] if text else [[], []]
+                rows.append([np.array(x if all(own) else [], side.width) for side, x in zip(sides, own)])
+            a, b = zip(*rows)
+            flat = np.concatenate(a), np.concatenate(b)
+            i, j = overlaps(*(np.cumsum(side.lengths[x]) for side, x in zip(sides, flat)))
+            # Links are in the order of a's tokens, so each document has a run of them.
+            found += map(np.unique, np.split(_codes(flat[0][i], flat[1][j]), np.searchsorted(i, _starts(a)[1:-1])))
+            tokens = [pa.array([x.tobytes() for x in side], pa.binary()) for side in (a, b)]
+            none = pa.nulls(len(rows), long_list)
+            yield pa.record_batch([batch.column("doc_id"), pa.array([block] * len(rows)), *tokens, none, none], names)
             size += len(data)
             if size >= BLOCK_BYTES:
                 yield block_links(block, found, like)
@@ -173,39 +183,49 @@ def _encoded(vocabularies) -> object:
     return run
 
 
-def _grouped(a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray) -> str:
-    """The groups in order, as "a1,a2|b1;a3|b2,b3"."""
-    if not len(a):
-        return ""
-    marks = [np.where(np.append(np.diff(g), 1), last, ",") for g, last in ((a_group, "|"), (b_group, ";"))]
-    out = np.empty(2 * (len(a) + len(b)), dtype=object)
-    for ids, mark, before in ((a, marks[0], np.searchsorted(b_group, a_group, "left")), (b, marks[1], np.searchsorted(a_group, b_group, "right"))):
-        at = 2 * (np.arange(len(ids)) + before)
-        out[at], out[at + 1] = list(map(str, ids.tolist())), mark.tolist()
-    return "".join(out[:-1].tolist())
+@lru_cache
+def _names(count: int, marks: str) -> np.ndarray:
+    """The numbers below ``count``, each once with the first and once with the second mark behind it."""
+    return np.array([f"{i}{m}" for i in range(count) for m in marks], dtype=object)
+
+
+def _grouped(a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, sizes: tuple[int, int]) -> list[str]:
+    """The tokens of all groups in order: in each group those of a, joined by "," and ended by "|", then those of b, ended by ";"."""
+    out = np.empty(len(a) + len(b), dtype=object)
+    before = np.searchsorted(b_group, a_group, "left"), np.searchsorted(a_group, b_group, "right")
+    for ids, group, earlier, size, marks in zip((a, b), (a_group, b_group), before, sizes, (",|", ",;")):
+        last = np.diff(group, append=-1) != 0
+        out[np.arange(len(ids)) + earlier] = _names(size, marks)[2 * ids.astype(np.int64) + last]
+    return out.tolist()
 
 
-def _aligned(vocabularies, schema) -> object:
+def _aligned(vocabularies, schema: T.StructType) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Measure the documents of one block by how common its links are."""
-    names = [f.name for f in schema][1:]
+    names = [f.name for f in schema]
 
     def run(docs: pa.Table, rated: pa.Table) -> pa.Table:
-        tokens = byte_level(vocabularies.value[0]), pieces(vocabularies.value[1])
+        sides = byte_level(vocabularies.value[0]), pieces(vocabularies.value[1])
         order = np.argsort(links := rated.column("link").to_numpy())
-        links, counts, best = links[order], rated.column("count").to_numpy()[order], rated.column("best").to_numpy(zero_copy_only=False)[order]
-        rows = []
-        for own in zip(docs.column("a"), docs.column("b")):
-            a, b = (x.values.to_numpy() for x in own)
-            a_ends, b_ends = (np.cumsum(t.lengths[x]) for t, x in zip(tokens, (a, b)))
+        links, counts, best = links[order], rated.column("count").to_numpy()[order], rated.column("best").to_numpy()[order]
+        found = []
+        for part in docs.to_batches(max_chunksize=500):
+            rows = [[np.frombuffer(x, side.width) for x in part.column(c).to_pylist()] for side, c in zip(sides, "ab")]
+            a, b = map(np.concatenate, rows)
+            a_ends, b_ends = (np.cumsum(side.lengths[x]) for side, x in zip(sides, (a, b)))
+            a_starts, b_starts = map(_starts, rows)
             i, j = overlaps(a_ends, b_ends)
-            at = np.searchsorted(links, _codes(a[i], b[j]))
+            at, of_link = np.searchsorted(links, _codes(a[i], b[j])), np.searchsorted(i, a_starts)
             shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
             a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
-            pairs = np.bincount(a_group, minlength=len(shared)) @ np.bincount(b_group, minlength=len(shared))
-            rows.append((len(a), len(b), len(shared), len(i), int(pairs), int(best[at].sum()), int(counts[at].sum()), _grouped(a, b, a_group, b_group)))
-        columns = [pa.array(x, pa.string() if n == "groups" else pa.int64()) for n, x in zip(names, zip(*rows))]
-        return pa.table([docs.column("doc_id"), *columns], ["doc_id", *names]) if rows else pa.table(
-            [docs.column("doc_id"), *[pa.array([], pa.string() if n == "groups" else pa.int64()) for n in names]], ["doc_id", *names])
+            of_group = np.append(a_group, len(shared))[a_starts]
+            pairs = np.bincount(a_group, minlength=len(shared)) * np.bincount(b_group, minlength=len(shared))
+            between = lambda values, edges: np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[edges])
+            texts, places = _grouped(a, b, a_group, b_group, tuple(len(s.lengths) for s in sides)), (a_starts + b_starts).tolist()
+            found.append(pa.record_batch([
+                part.column("doc_id"), *map(pa.array, (np.diff(a_starts), np.diff(b_starts), np.diff(of_group), np.diff(of_link), between(
+                    pairs, of_group), between(best[at], of_link), between(counts[at], of_link))),
+                pa.array(["".join(texts[x:y])[:-1] for x, y in zip(places, places[1:])], pa.string())], names))
+        return pa.Table.from_batches(found)
     return run
 
 
@@ -228,7 +248,7 @@ def align_tokenizers(docs: DataFrame, byte_bpe: str, piece_model: str) -> DataFr
     vocabularies = spark.sparkContext.broadcast(tuple(data))
     docs = docs.select("doc_id", "text")
     stored = written(spark, docs.mapInArrow(_encoded(vocabularies), with_columns(
-        docs.select("doc_id"), "block long, a array<int>, b array<int>, links array<bigint>, documents array<bigint>")), "alignment")
+        docs.select("doc_id"), "block long, a binary, b binary, links array<bigint>, documents array<bigint>")), "alignment")
     links = stored.where("links is not null").select("block", F.explode(F.arrays_zip("links", "documents")).alias("own")).select(
         "block", F.col("own.links").alias("link"), F.col("own.documents").alias("documents"))
     # An a has at most as many links as the other vocabulary has tokens.

@@ -69,7 +69,7 @@ def test_every_pair_of_tokens(spark, monkeypatch, block):
 def test_long_white_space_is_encoded():
     side = alignment.byte_level(open(FILES[0], "rb").read())
     text = "\n" * 300_000 + "end"
-    assert b"".join(side.tokens[i] for i in side.encode_whole(text)).decode() == " " + text
+    assert side.lengths[side.encode(text)].sum() == len(text) + 1
 
 
 def test_product_of_sparse_matrices():
