@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -160,6 +161,7 @@ def _encoded(vocabularies) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = byte_level(vocabularies.value[0]), pieces(vocabularies.value[1])
         block, size, found, like = TaskContext.get().partitionId() << 32, 0, [], None
+        pack = zstandard.ZstdCompressor(level=1).compress
         for batch, data, offsets in text_slices(batches, "text"):
             like, rows = batch.column("doc_id").type, []
             for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
@@ -171,7 +173,7 @@ def _encoded(vocabularies) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             i, j = overlaps(*(np.cumsum(side.lengths[x]) for side, x in zip(sides, flat)))
             # Links are in the order of a's tokens, so each document has a run of them.
             found += map(np.unique, np.split(_codes(flat[0][i], flat[1][j]), np.searchsorted(i, _starts(a)[1:-1])))
-            tokens = [pa.array([x.tobytes() for x in side], pa.binary()) for side in (a, b)]
+            tokens = [pa.array([pack(x.tobytes()) for x in side], pa.binary()) for side in (a, b)]
             none = pa.nulls(len(rows), long_list)
             yield pa.record_batch([batch.column("doc_id"), pa.array([block] * len(rows)), *tokens, none, none], names)
             size += len(data)
@@ -205,11 +207,12 @@ def _aligned(vocabularies, schema: T.StructType) -> Callable[[pa.Table, pa.Table
 
     def run(docs: pa.Table, rated: pa.Table) -> pa.Table:
         sides = byte_level(vocabularies.value[0]), pieces(vocabularies.value[1])
+        unpack = zstandard.ZstdDecompressor().decompress
         order = np.argsort(links := rated.column("link").to_numpy())
         links, counts, best = links[order], rated.column("count").to_numpy()[order], rated.column("best").to_numpy()[order]
         found = []
         for part in docs.to_batches(max_chunksize=500):
-            rows = [[np.frombuffer(x, side.width) for x in part.column(c).to_pylist()] for side, c in zip(sides, "ab")]
+            rows = [[np.frombuffer(unpack(x), side.width) for x in part.column(c).to_pylist()] for side, c in zip(sides, "ab")]
             a, b = map(np.concatenate, rows)
             a_ends, b_ends = (np.cumsum(side.lengths[x]) for side, x in zip(sides, (a, b)))
             a_starts, b_starts = map(_starts, rows)
