@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import cdc, orders
+from shoplake.operators import cdc, history, lifecycle, orders
 from shoplake.session import ensure_utc, run_dir
-from shoplake.sources.sinks import read_partitioned, upsert_partitions
+from shoplake.sources.sinks import merge_partitions, read_partitioned, upsert_partitions
 from shoplake.sources.db_changes import change_status, normalize_changes, route_changes
 from shoplake.sources.tables import read_table
+from shoplake.sources.topics import keyed_messages, write_messages
 
 
 def normalized_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +45,7 @@ def dim_snapshot(spark: SparkSession, root: str, deletes: str = "apply") -> Data
     """Current row of every dimension, written as a keyed table and read back."""
     out = f"{run_dir(spark, 'dim_snapshot')}/{deletes}"
     rows = cdc.dim_snapshot(routed_changes(spark, root), deletes)
-    upsert_partitions(spark, rows, out, "dim_table", ["dim_table", "id"], version="change_seq")
+    upsert_partitions(spark, rows, out, "dim_table", ["dim_table", "id"], version="change_seq", unique=True)
     return read_partitioned(spark, out, rows.schema).select("dim_table", "id", "data", "op", "change_seq")
 
 
@@ -76,7 +77,7 @@ def order_wide_batch(spark: SparkSession, root: str) -> DataFrame:
     """Order-wide table written partitioned by create_date and keyed by detail_id, read back."""
     out = run_dir(spark, "order_wide")
     wide = order_wide_frame(spark, root)
-    upsert_partitions(spark, wide, out, "create_date", ["detail_id"])
+    upsert_partitions(spark, wide, out, "create_date", ["detail_id"], unique=True)
     return read_partitioned(spark, out, wide.schema).select(*orders.WIDE_COLUMNS)
 
 
@@ -106,3 +107,35 @@ def status_dwell_time(spark: SparkSession, root: str) -> DataFrame:
     headers = routed_changes(spark, root).where(
         (F.col("kind") == "fact") & (F.col("table_name") == "order_info") & F.col("op").isin("I", "U"))
     return orders.status_dwell_time(headers)
+
+
+def merge_orders(spark: SparkSession, routed: DataFrame, table: str) -> DataFrame:
+    """Merge landed changes into the stored order states at ``table``; returns the current state of every order."""
+    states = lifecycle.order_states(lifecycle.order_changes(routed))
+    merge_partitions(spark, states, table, ["block"], lifecycle.merge_states)
+    return lifecycle.lifecycle(read_partitioned(spark, table, states.schema))
+
+
+def order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Status, amount and payment, cancellation and finishing times of every order, from all its changes."""
+    return merge_orders(spark, routed_changes(spark, root), f"{run_dir(spark, 'order_lifecycle')}/orders")
+
+
+def merge_user_history(spark: SparkSession, routed: DataFrame, table: str) -> DataFrame:
+    """Merge landed changes into the stored history at ``table``; returns all versions of all users."""
+    changes = history.user_changes(routed)
+    merge_partitions(spark, changes, table, ["block"], history.with_periods)
+    return history.user_history(read_partitioned(spark, table, changes.schema))
+
+
+def user_dim_history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per version of a user with its period of validity, for reports as of a past time."""
+    return merge_user_history(spark, routed_changes(spark, root), f"{run_dir(spark, 'user_dim_history')}/users")
+
+
+def publish_changes(spark: SparkSession, root: str, partitions: int = 4) -> DataFrame:
+    """Every routed fact change as a message keyed by its row's id, written to one output per topic and read back."""
+    path = f"{run_dir(spark, 'publish_changes')}/topics"
+    messages = keyed_messages(routed_changes(spark, root), partitions)
+    write_messages(messages, path)
+    return spark.read.schema(messages.schema).parquet(path).select(*messages.columns)

@@ -51,7 +51,7 @@ def dau_batch(spark: SparkSession, root: str) -> DataFrame:
     """The DAU table, written partitioned by dt and keyed by (mid, dt), read back."""
     out = run_dir(spark, "dau")
     rows = dau_frame(spark, root)
-    upsert_partitions(spark, rows, out, "dt", ["mid", "dt"])
+    upsert_partitions(spark, rows, out, "dt", ["mid", "dt"], unique=True)
     return read_partitioned(spark, out, rows.schema).select(*dau.DAU_COLUMNS)
 
 

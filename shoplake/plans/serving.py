@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from shoplake.functions.time import in_window
 from shoplake.operators import dau, search
-from shoplake.sources.sinks import read_partitioned
+from shoplake.sources.sinks import read_day, read_partitioned
 
 
 def read_days(spark: SparkSession, path: str, schema: T.StructType, date_col: str, days: list[str]) -> DataFrame:
@@ -57,3 +57,10 @@ def detail_by_item(spark: SparkSession, wide_path: str, schema: T.StructType, it
                    page_no: int = 1, page_size: int = 20) -> DataFrame:
     day = read_days(spark, wide_path, schema, "create_date", [date])
     return search.detail_by_item(day, item_name, date, page_no, page_size)
+
+
+def item_stats(spark: SparkSession, wide_path: str, schema: T.StructType, item_name: str, date: str) -> DataFrame:
+    """(t, name, value): a day's spend on matching products by gender and by age band; none if the day isn't stored or nothing matches."""
+    matches = search.matching_lines(read_day(spark, wide_path, schema, "create_date", date), item_name, date)
+    ages = search.spend_by_age_band(search.spend_by_age(matches)).select(F.lit("age").alias("t"), "name", "value")
+    return search.spend_by_gender(matches).select(F.lit("gender").alias("t"), "name", "value").union(ages)

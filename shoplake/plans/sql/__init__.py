@@ -3,7 +3,7 @@
 Each ``<query>.sql`` file holds one statement over the landed tables, registered as views
 under their table names. Markers such as ``@MESSAGES@`` and ``@CHANGES@`` expand to shared common table
 expressions: the parse of the app log and of the change stream, page views, visits and the
-order-wide lines (``messages.sql``, ``changes.sql``, ``page_views.sql``, ``visits.sql``, ``wide.sql``).
+order-wide lines (``messages.sql``, ``changes.sql``, ``page_views.sql``, ``visits.sql``, ``wide.sql``), and the last state of every order (``order_states.sql``).
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pathlib import Path
 
 HERE = Path(__file__).parent
 SHARED = {"@MESSAGES@": "messages.sql", "@CHANGES@": "changes.sql", "@PAGE_VIEWS@": "page_views.sql",
-          "@VISITS@": "visits.sql", "@WIDE@": "wide.sql"}
+          "@VISITS@": "visits.sql", "@WIDE@": "wide.sql", "@ORDER_STATES@": "order_states.sql"}
 
 
 def _expand(text: str) -> str:

@@ -10,7 +10,7 @@ or a restarted stream that replays its last batch, changes nothing.
 from __future__ import annotations
 
 import uuid
-
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -58,41 +58,62 @@ def in_partitions(rows: DataFrame, parts: list[str]) -> Column:
         for r in touched], F.lit(False))
 
 
+def _replace(spark: SparkSession, rows: DataFrame, path: str, parts: list[str]) -> None:
+    """Overwrite the partitions of ``rows``, which may be read from these very partitions: a staging copy comes between."""
+    staging = f"{path}/_staging/{uuid.uuid4().hex}"
+    rows.write.mode("overwrite").partitionBy(*parts).parquet(staging)
+    read_partitioned(spark, staging, rows.schema).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    _remove_own(spark, staging)
+
+
+def merge_partitions(spark: SparkSession, rows: DataFrame, path: str, parts: list[str],
+                     merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the partitions that ``rows`` fall in by ``merge`` of their stored and new rows.
+
+    ``merge`` keeps the columns. If it gives the same rows whatever the order, and however often a row is given, then
+    rows may be merged late, out of order or again.
+    """
+    if exists(spark, path):
+        stored = read_partitioned(spark, path, rows.schema).where(in_partitions(rows, parts))
+        _replace(spark, merge(stored.unionByName(rows)), path, parts)
+    else:
+        merge(rows).write.mode("overwrite").partitionBy(*parts).parquet(path)
+
+
+def largest_version(rows: DataFrame, keys: list[str], version: str) -> DataFrame:
+    """Of each key the row with the largest ``version``."""
+    newest = Window.partitionBy(*keys).orderBy(F.col(version).desc())
+    return rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
+
+
 def upsert_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str | list[str],
-                      keys: list[str], keep: str = "new", version: str | None = None) -> None:
+                      keys: list[str], keep: str = "new", version: str | None = None, unique: bool = False) -> None:
     """Merge ``rows`` into the table at ``path`` by ``keys`` within their partitions.
 
     ``keep='new'`` replaces stored rows that share a key (an upsert) by rewriting the touched
     partitions; ``keep='old'`` only appends keys the table does not have yet (first write wins),
-    leaving stored files untouched. Rows are de-duplicated by key first. With ``version`` an upsert
-    keeps, of the stored and the new row of a key, the one with the larger value in that column, so rows
-    may come in any order.
+    leaving stored files untouched. With ``version`` an upsert keeps, of all stored and new rows of a
+    key, the one with the largest value in that column, so rows may come in any order. Without it new rows
+    are de-duplicated by key first; ``unique`` says that they have no repeated keys, which saves that shuffle.
     """
     if keep not in ("new", "old"):
         raise ValueError("keep must be 'new' or 'old'")
     parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
-    rows = rows.dropDuplicates(keys)
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
+    if not unique:
+        rows = largest_version(rows, keys, version) if version else rows.dropDuplicates(keys)
     if not exists(spark, path):
-        rows.write.mode("overwrite").options(**writer_opts).partitionBy(*parts).parquet(path)
+        rows.write.mode("overwrite").partitionBy(*parts).parquet(path)
         return
-    stored = read_partitioned(spark, path, rows.schema)
-    stored = stored.where(in_partitions(rows, parts))
+    stored = read_partitioned(spark, path, rows.schema).where(in_partitions(rows, parts))
     if keep == "old":
         # first write wins: only keys the table lacks are appended; stored files stay as they are,
         # and a re-run finds its rows already stored and appends nothing
         rows.join(stored.select(*keys), keys, "left_anti").write.mode("append").partitionBy(*parts).parquet(path)
-        return
-    if version:
-        newest = Window.partitionBy(*keys).orderBy(F.col(version).desc())
-        merged = stored.unionByName(rows).withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
+    elif version:
+        _replace(spark, largest_version(stored.unionByName(rows), keys, version), path, parts)
     else:
-        merged = stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-    staging = f"{path}/_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(*parts).parquet(staging)
-    (read_partitioned(spark, staging, rows.schema).write.mode("overwrite").options(**writer_opts)
-     .partitionBy(*parts).parquet(path))
-    _remove_own(spark, staging)
+        _replace(spark, stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows), path, parts)
 
 
 def append_rows(rows: DataFrame, path: str, partition_col: str | None = None) -> None:

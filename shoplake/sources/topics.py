@@ -61,7 +61,7 @@ def as_db_changes(records: DataFrame) -> DataFrame:
     landed ``db_changes`` shape.
 
     The change sequence orders the changes of one partition. Changes of one row keep their order if the topic is
-    keyed by the row's table and id, as ``publish_topics`` does.
+    keyed by the row's table and id, as ``keyed_messages`` does.
     """
     env = F.from_json(F.col("value").cast("string"), CHANGE_ENVELOPE)
     parsed = records.select(_position().alias("change_seq"), env.alias("e"))
@@ -73,7 +73,28 @@ def as_db_changes(records: DataFrame) -> DataFrame:
     return out.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["db_changes"].fields])
 
 
-def publish_topics(rows: DataFrame, servers: str) -> None:
-    """Publish (topic, key, value) rows, each to the topic it names, as one batch write; equal keys keep their order."""
-    (rows.select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")).write.format("kafka")
+def keyed_messages(routed: DataFrame, partitions: int = 4) -> DataFrame:
+    """(change_seq, topic, msg_key, partition, value) of every routed fact change, replays once.
+
+    The key is the id of the changed row. All messages of a key go to one partition of their topic; those without one are spread.
+    """
+    changes = routed.where(F.col("kind") == "fact").select(
+        "change_seq", F.col("target").alias("topic"), F.col("id").cast("string").alias("msg_key"), F.col("data").alias("value")).dropDuplicates(["change_seq"])
+    drawn = F.pmod(F.xxhash64(F.coalesce("msg_key", F.col("change_seq").cast("string"))), F.lit(partitions)).cast("int")
+    return changes.select("change_seq", "topic", "msg_key", drawn.alias("partition"), "value")
+
+
+def write_messages(messages: DataFrame, path: str) -> None:
+    """Write keyed messages to files, a folder for each topic and partition in which files and their rows follow change_seq.
+
+    Ranges of changes, not whole partitions, are sorted in a task each.
+    """
+    place = ["topic", "partition", "change_seq"]
+    messages.repartitionByRange(*place).sortWithinPartitions(*place).write.mode("overwrite").partitionBy("topic", "partition").parquet(path)
+
+
+def publish_topics(messages: DataFrame, servers: str) -> None:
+    """Publish keyed messages to Kafka, each to the topic and partition it names; one task sends all messages of a key, in order."""
+    ordered = messages.repartition("topic", "msg_key").sortWithinPartitions("topic", "msg_key", "change_seq")
+    (ordered.select("topic", "partition", F.col("msg_key").alias("key"), "value").write.format("kafka")
      .option("kafka.bootstrap.servers", servers).save())
