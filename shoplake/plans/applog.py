@@ -18,6 +18,7 @@ def parsed_app_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 STATUS_COLUMNS = ["log_offset", "recv_time", "status", "reason", "mid", "user_id", "ts", "dt", "hr"]
+STATUS_SCHEMA = "log_offset BIGINT, recv_time TIMESTAMP, status STRING, reason STRING, mid STRING, user_id STRING, ts BIGINT, dt STRING, hr STRING"
 
 
 def write_ingest(parsed: DataFrame, out: str) -> None:
@@ -40,7 +41,7 @@ def ingest_app_log(spark: SparkSession, root: str) -> DataFrame:
     """
     out = run_dir(spark, "ingest_app_log")
     write_ingest(parsed_app_log(spark, root), out)
-    return spark.read.parquet(out).select(*STATUS_COLUMNS)
+    return spark.read.schema(STATUS_SCHEMA).parquet(out).select(*STATUS_COLUMNS)
 
 
 def reject_counts(spark: SparkSession, root: str) -> DataFrame:

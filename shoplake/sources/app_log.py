@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.functions.time import utc_day, utc_hour
-from shoplake.functions.values import digits_to_long
+from shoplake.functions.values import digits_to_long, parse_alone, sole_object
 
 
 def _text_struct(*names: str) -> T.StructType:
@@ -30,7 +30,6 @@ DISPLAY = _text_struct("display_type", "item", "item_type", "pos_id", "order")
 ACTION = _text_struct("action_id", "item", "item_type", "ts")
 START = _text_struct("entry", "loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms")
 
-CORRUPT = "_corrupt"
 NESTED_FIELDS: dict[str, T.DataType] = {
     "common": COMMON,
     "page": PAGE,
@@ -42,13 +41,8 @@ RECORD = T.StructType(
     [T.StructField(n, t) for n, t in NESTED_FIELDS.items()]
     + [T.StructField("err", T.StringType()), T.StructField("ts", T.StringType())]
 )
-# the parser stops behind the first object, so a message is read as the only element of an array: text behind it is an error
-WRAPPED = T.StructType([T.StructField("only", T.ArrayType(RECORD)), T.StructField(CORRUPT, T.StringType())])
-# a closing brace that something follows which cannot follow inside a record, or another object
-TRAILING = r"\}\s*([^,\]\}\s]|,\s*\{)"
 # the same record with every top-level field kept as raw JSON text
-FLAT_RECORD = _text_struct(*NESTED_FIELDS, "err", "ts", CORRUPT)
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+FLAT_RECORD = _text_struct(*NESTED_FIELDS, "err", "ts")
 
 # the common block, renamed as the detail tables carry it
 COMMON_COLUMNS = {
@@ -68,17 +62,10 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     'no_ts' for rejects), the parsed blocks ``common``, ``page``, ``displays``, ``actions``,
     ``start``, the raw ``err`` text, and ``ts`` (BIGINT, null when unusable).
     """
-    wrapped = F.concat(F.lit('{"only":['), "value", F.lit("]}"))
-    parsed = raw.withColumn("_w", F.from_json(wrapped, WRAPPED, JSON_OPTIONS))
-    parsed = parsed.withColumn("_j", F.when(F.col(f"_w.{CORRUPT}").isNull() & (F.size("_w.only") == 1), F.col("_w.only")[0]))
-    parsed = parsed.withColumn("_nested_ok", F.col("_j").isNotNull())
-    parsed = parsed.withColumn("_f", F.when(~F.col("_nested_ok") & F.col("value").rlike(r"\}\s*$"),
-                                            F.from_json("value", FLAT_RECORD, JSON_OPTIONS)))
-    alone = ~F.col("value").rlike(TRAILING) | F.coalesce(
-        F.size(F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(T.StringType()))) == 1, F.lit(False))
-    parsed = parsed.withColumn("_object", F.col("_nested_ok") | (
-        F.col("_f").isNotNull() & F.col(f"_f.{CORRUPT}").isNull() & alone))
-    parsed = parsed.withColumn("_refit", ~F.col("_nested_ok") & F.col("_object"))
+    parsed = raw.withColumn("_w", parse_alone(F.col("value"), RECORD)).withColumn("_j", sole_object(F.col("_w")))
+    parsed = parsed.withColumn("_g", F.when(F.col("_j").isNull() & F.col("value").rlike(r"\}\s*$"), parse_alone(F.col("value"), FLAT_RECORD)))
+    parsed = parsed.withColumn("_f", sole_object(F.col("_g"))).withColumn("_refit", F.col("_f").isNotNull())
+    parsed = parsed.withColumn("_object", F.col("_j").isNotNull() | F.col("_refit"))
 
     def field(name: str) -> Column:
         dtype = NESTED_FIELDS[name]

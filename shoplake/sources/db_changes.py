@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shoplake.functions.values import DIGITS, id_to_long
+from shoplake.functions.values import DIGITS, id_to_long, parse_alone, sole_object
 
 SOURCE_DB = "shop"
 # change operations and the one-letter code each one is routed under
@@ -32,17 +33,15 @@ def normalize_changes(changes: DataFrame) -> DataFrame:
 
     ``op`` is null unless the change is a row change of the source database.
     """
-    probe = F.from_json("data", "id STRING, _corrupt STRING", {"columnNameOfCorruptRecord": "_corrupt"})
-    df = changes.withColumn("_p", probe)
-    is_object = (
-        F.col("_p").isNotNull() & F.col("_p._corrupt").isNull() & F.col("data").rlike(r"\}\s*$")
-    )
+    probe = parse_alone(F.col("data"), T.StructType([T.StructField("id", T.StringType())]))
+    df = changes.withColumn("_w", probe).withColumn("_p", sole_object(F.col("_w")))
+    is_object = F.col("_p").isNotNull()
     return df.select(
         *changes.columns,
         F.when(F.col("db_name") == SOURCE_DB, op_code(F.col("op_type"))).alias("op"),
-        F.coalesce(is_object, F.lit(False)).alias("is_object"),
-        F.when(is_object, F.col("_p.id")).alias("id_text"),
-        F.when(is_object, id_to_long(F.col("_p.id"))).alias("id"),
+        is_object.alias("is_object"),
+        F.col("_p.id").alias("id_text"),
+        id_to_long(F.col("_p.id")).alias("id"),
         F.timestamp_seconds("ts").alias("event_time"),
     )
 
