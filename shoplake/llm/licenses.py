@@ -1,7 +1,8 @@
 """Find licence notices in texts with ordered signature rules, as DataFrame expressions only.
 
-A rule is a pattern over a text's words with a keyword, a label and a priority. Only texts that hold a keyword are
-put into word form, and only rules whose keyword the text holds are tried. Detections that lie within one of equal or
+Rules know licences by name, in the ways in which notices invoke them, and by characteristic sentences of their texts
+and file headers. A rule is a pattern over a text's words with a keyword, a label and a priority. Only texts that could
+hold a notice are put into word form, and only rules whose keyword the text holds are tried. Detections that lie within one of equal or
 higher priority are suppressed, so "licensed under the mit license" isn't reported as a bare "mit license" too.
 """
 
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.license_texts import signatures
+
 #: Phrases that are always counted, wherever they stand, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -76,7 +79,9 @@ FORMS = [
 ]
 #: A text without any of these holds no notice that a rule could match. They are parts of single words, as the text may
 #: have line breaks or signs between words.
-GATE = r"(?i)licen[cs]|reserved|domain|creative|(?<![a-z0-9])cc|bsd|wtfpl"
+GATE = r"(?i)licen[cs]|reserved|domain|creative|(?<![a-z0-9])cc|bsd|wtfpl|software|permi(?:ssion|tted)|redistribut|distributed|warrant|copyright|copied|copy it|prohibited|prominent|supplied as"
+#: A licence's own sentences come behind its SPDX name and before other ways to name it.
+TEXT_PRIORITY, TEXT_SURE = 1, 0.9
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -87,13 +92,23 @@ def rules() -> list[tuple[str, str, str, int, float, bool]]:
     """(label, keyword, pattern, priority, confidence, is a phrase) of every rule, the first priority first."""
     made = [(label, keyword, f"{before}{name}{after}", priority, sure, False)
             for priority, (before, after, sure) in enumerate(FORMS) for label, keyword, name in FAMILIES]
+    made += [(label, keyword, pattern, TEXT_PRIORITY, TEXT_SURE, False) for label, keyword, pattern in signatures()]
     made += [(label, phrase.split()[0], phrase, len(FORMS), 0.5, True) for phrase, label in PHRASES.items()]
     return [(label, keyword, f"(?<![^ ]){pattern}(?![^ ])", *rest) for label, keyword, pattern, *rest in made]
 
 
-def _rule_table() -> Column:
-    names = ("label", "keyword", "pattern", "priority", "sure", "phrase")
-    return F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, rule)]) for rule in rules()])
+def _matching_rules(words: Column) -> Column:
+    """The rules that match: for each keyword in the text, those of its rules whose pattern is found.
+
+    One pattern for all rules of a keyword, a constant that is compiled once, comes before the single rules.
+    """
+    names, by_keyword = ("label", "keyword", "pattern", "priority", "sure", "phrase"), {}
+    for rule in rules():
+        by_keyword.setdefault(rule[1], []).append(rule)
+    table = lambda own: F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, rule)]) for rule in own])
+    tried = [F.when(F.contains(words, F.lit(keyword)) & words.rlike("|".join(rule[2] for rule in own)), table(own)).otherwise(
+        F.filter(table(own[:1]), lambda r: F.lit(False))) for keyword, own in sorted(by_keyword.items())]
+    return F.filter(F.flatten(F.array(*tried)), lambda r: F.rlike(words, r["pattern"]))
 
 
 def _spaces(text: Column) -> Column:
@@ -144,8 +159,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     gated = docs.select("doc_id", F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"), F.when(
         text.rlike(GATE), F.trim(F.regexp_replace(F.translate(text, _UPPER, _LOWER), _SEPARATORS, " "))).alias("words"))
-    tried = gated.withColumn("tried", F.when(F.col("words").isNotNull(), F.filter(
-        _rule_table(), lambda r: F.contains(F.col("words"), r["keyword"]) & F.rlike(F.col("words"), r["pattern"]))))
+    tried = gated.withColumn("tried", F.when(F.col("words").isNotNull(), _matching_rules(F.col("words"))))
     placed = tried.withColumn("places", F.flatten(F.transform("tried", lambda r: _places(F.col("words"), r))))
     return placed.select(
         "doc_id", "n_words", F.coalesce(F.filter("places", lambda p: p["phrase"]), F.array()).alias("phrases"),

@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shoplake.llm.license_texts import signatures
 from shoplake.llm import boosting, chunks, components, decontaminate, licenses, mixing, quality, simhash, substrings, tokens, toxicity, warc, words
 
 LOWER = str.maketrans({c: c + 32 for c in range(65, 91)})
@@ -152,6 +153,46 @@ def test_licences_across_lines_and_signs(spark):
     assert [[p.label for p in r.notices] for r in sorted(found, key=lambda r: r.doc_id)] == [[label] for label in texts.values()]
 
 
+#: Opening sentences of licences, as files quote them without a name.
+QUOTED = {
+    "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files": "mit",
+    "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met:": "bsd",
+    "you may not use this file except in compliance with the License.": "apache-2.0",
+    "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by": "gpl",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+    "This is free and unencumbered software released into the public domain.": "public-domain",
+    "You must give appropriate credit, provide a link to the license, and indicate if changes were made": "cc-by",
+}
+
+
+def test_licences_known_by_their_sentences(spark):
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(QUOTED)), "doc_id long, text string")).collect()
+    assert [{p.label for p in r.notices} for r in sorted(found, key=lambda r: r.doc_id)] == [{label} for label in QUOTED.values()]
+    for label, keyword, pattern in signatures():
+        assert re.compile(pattern) and keyword in pattern, label
+
+
+def test_licences_against_plain_patterns(spark):
+    """Every rule tried on every text by a plain search, with suppression by comparing all pairs."""
+    draw, parts = random.Random(6), [*QUOTED, "MIT License", "released under the MIT license", "SPDX-License-Identifier: MIT", "GNU general public license version 3",
+                                     "and", "the license", "all rights reserved", "é"]
+    rows = [(i, " ".join(draw.choice(parts) for _ in range(draw.randrange(7))), 1, "odd") for i in range(60)] + [(7, None, 1, ""), (7, " word " * 30000 + "mit license", 1, "")]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, priority int, words string")
+    expected = []
+    for doc, text, *_ in rows + rows[:1]:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+        joined, places = " ".join(words), set()
+        for label, _, pattern, priority, _, _ in licenses.rules():
+            for m in re.finditer(pattern, joined):
+                start = joined.count(" ", 0, m.start())
+                places.add((start, start + m.group().count(" ") + 1, priority, label))
+        inside = lambda p, q: q[0] <= p[0] and p[1] <= q[1] and q[2] <= p[2]
+        standing = {p for p in places if not any(inside(p, q) and (q[:3] != p[:3] or q[3] < p[3]) for q in places)}
+        expected.append((doc, len(words), tuple(sorted(standing))))
+    found = [(r.doc_id, r.n_words, tuple(sorted((p.start, p.end, p.priority, p.label) for p in r.notices))) for r in licenses.scan_licenses(docs).collect()]
+    assert sorted(found) == sorted(expected)
+
+
 def test_archives_round_trip(spark, tmp_path):
     fake = "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\nno length\r\n\r\n"  # made up: looks like records
     html = ["<p>é</p>", fake * 40, None, "", fake * 40, "a\r\n\r\nb", "x" * 5000]
