@@ -1,8 +1,10 @@
 """Score toxicity with a weighted finite-state grammar over clauses.
 
-Every word belongs to a class: insult, threat, target, negation, reported speech or other. Small transducers, one for
-each way in which context changes an insult, read a clause's classes side by side; their composition weighs each
-insult or threat by all contexts at once. Insults are learned from labelled documents, with weights.
+Every word belongs to a class: insult, threat, target, negation, reported speech or other; some phrases are insults or
+threats as a whole. A first pass from the right marks threats that have a person for their object: "kill you" is one,
+"people kill weeds" isn't. Small transducers, one for each way in which context changes an insult, then read a clause's
+classes side by side; their composition weighs each insult or threat by all contexts at once. Insults are learned from
+labelled documents, with weights.
 """
 
 from __future__ import annotations
@@ -15,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.boosting import Trees, train
-from shoplake.llm.words import LETTERS, Words, lists, map_words, with_columns, words_of
+from shoplake.llm.words import LETTERS, Words, lists, map_words, window_hashes, with_columns, words_of
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = range(6)
+INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER, AIMED_THREAT = range(7)
 #: Words whose class is known beforehand.
 KNOWN = {
     INSULT: "idiot moron stupid loser scum trash worthless pathetic disgusting clown imbecile dumb fool jerk liar filth vermin",
@@ -26,8 +28,16 @@ KNOWN = {
     NEGATION: "not no never isn aren wasn weren don doesn didn nobody without hardly",
     REPORT: "said says say called calls wrote writes quoted quote claims claimed reported according allegedly",
 }
-#: Weights of known words, as those of learned insults are: log odds.
-WEIGHTS = {INSULT: 3.0, THREAT: 1.0}
+#: Phrases that mean more than their words; the last word stands for the phrase.
+PHRASES = {
+    INSULT: ["piece of garbage", "waste of space", "good for nothing", "son of a bitch", "shut up", "drop dead", "go to hell", "brain dead", "sick in the head"],
+    AIMED_THREAT: ["break your neck", "cut your throat", "knock your teeth out", "make you pay", "make you suffer", "you are dead", "you re dead", "watch your back",
+                   "know where you live", "come for you", "find you and", "blow your head off", "put a bullet in"],
+}
+#: Weights of known words and phrases, as those of learned insults are: log odds.
+WEIGHTS = {INSULT: 3.0, THREAT: 1.0, AIMED_THREAT: 1.0}
+#: How many words behind a threat its object may stand.
+REACH = 3
 SIGNALS = 6
 CLAUSE_ENDS = np.isin(np.arange(256), np.frombuffer(b".!?;:\n", np.uint8))
 
@@ -37,11 +47,11 @@ Transducer = dict[tuple[int, int | None], tuple[int, float]]
 #: A negation holds for the next three words: "not an idiot".
 NEGATED: Transducer = {
     **{(s, NEGATION): (3, 1.0) for s in range(4)}, **{(s, None): (s - 1, 1.0) for s in (1, 2, 3)},
-    **{(s, c): (s - 1, 0.2) for s in (1, 2, 3) for c in (INSULT, THREAT)}}
+    **{(s, c): (s - 1, 0.2) for s in (1, 2, 3) for c in (INSULT, THREAT, AIMED_THREAT)}}
 #: After a verb of speech the rest of the clause is someone else's: "he called it stupid".
-REPORTED: Transducer = {(0, REPORT): (1, 1.0), (1, INSULT): (1, 0.5), (1, THREAT): (1, 0.5)}
-#: An insult or threat weighs more after the person it is meant for; a threat without one is hardly one.
-AIMED: Transducer = {(0, TARGET): (1, 1.0), (0, THREAT): (0, 0.3), (1, INSULT): (1, 1.5), (1, THREAT): (1, 1.5)}
+REPORTED: Transducer = {(0, REPORT): (1, 1.0), **{(1, c): (1, 0.5) for c in (INSULT, THREAT, AIMED_THREAT)}}
+#: An insult weighs more after the person it is meant for, a threat with a person for its object; without one it is hardly one.
+AIMED: Transducer = {(0, TARGET): (1, 1.0), (1, INSULT): (1, 1.5), **{(s, c): (s, f) for s in (0, 1) for c, f in ((THREAT, 0.3), (AIMED_THREAT, 1.5))}}
 
 
 def compose(*parts: Transducer) -> dict[tuple[tuple[int, ...], int], tuple[tuple[int, ...], float]]:
@@ -50,7 +60,7 @@ def compose(*parts: Transducer) -> dict[tuple[tuple[int, ...], int], tuple[tuple
     whole, open_ = {}, [first]
     while open_:
         states = open_.pop()
-        for word in range(OTHER + 1):
+        for word in range(AIMED_THREAT + 1):
             steps = [p.get((s, word), p.get((s, None), (s, 1.0))) for p, s in zip(parts, states)]
             after = tuple(s for s, _ in steps)
             whole[states, word] = after, float(np.prod([f for _, f in steps]))
@@ -71,36 +81,61 @@ def clause_weight(classes: Iterable[int], weights: Iterable[float]) -> float:
     return total
 
 
+def aim(classes: np.ndarray, clause: np.ndarray) -> np.ndarray:
+    """``classes`` in which a threat with a target among the next REACH words of its clause is an aimed one."""
+    aimed = classes.copy()
+    for step in range(1, REACH + 1):
+        meant = (classes[:-step] == THREAT) & (classes[step:] == TARGET) & (clause[:-step] == clause[step:])
+        aimed[:-step][meant] = AIMED_THREAT
+    return aimed
+
+
 class Lexicon:
-    """Classes and weights of words, found by the words' hashes."""
+    """Classes and weights of words and phrases, found by the words' hashes."""
 
     def __init__(self, insults: dict[str, float]):
         entries = {w: (c, WEIGHTS.get(c, 0.0)) for c, known in KNOWN.items() for w in known.split()}
         entries |= {w: (INSULT, weight) for w, weight in insults.items()}
-        words = [w.encode() for w in entries]
-        hashes = words_of(np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)]), LETTERS).hashes()
+        hashes = self._hashes(entries)
         order = np.argsort(hashes)
         self.hashes = hashes[order]
         self.classes, self.weights = (np.array(x)[order] for x in zip(*entries.values()))
-
-    def read(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Entry, class and weight of each word."""
+        #: By length: hash, class and place behind the words' entries.
+        self.phrases: dict[int, list[tuple[np.uint64, int, int]]] = {}
+        for number, (c, phrase) in enumerate((c, p) for c, own in PHRASES.items() for p in own):
+            parts = phrase.split()
+            self.phrases.setdefault(len(parts), []).append((window_hashes(self._hashes(parts), len(parts))[0], c, len(entries) + number))
+
+    @staticmethod
+    def _hashes(words: Iterable[str]) -> np.ndarray:
+        encoded = [w.encode() for w in words]
+        return words_of(np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)]), LETTERS).hashes()
+
+    def read(self, words: Words, clause: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Entry, class and weight of each word; phrases within a clause count at their last word."""
         hashes = words.hashes()
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         known = self.hashes[at] == hashes
-        return at, np.where(known, self.classes[at], OTHER), np.where(known, self.weights[at], 0.0)
+        classes, weights = aim(np.where(known, self.classes[at], OTHER), clause), np.where(known, self.weights[at], 0.0)
+        for length, phrases in self.phrases.items():
+            windows = window_hashes(hashes, length)
+            for phrase, c, entry in phrases:
+                last = np.flatnonzero(windows == phrase) + length - 1
+                last = last[clause[last] == clause[last - length + 1]]
+                at[last], classes[last], weights[last] = entry, c, WEIGHTS[c]
+        return at, classes, weights
 
 
 def _signals(lexicon: Lexicon):
     """Of each text: the weight of all clauses, of the heaviest, and how many have weight; the number of different
     insults and threats, and the weights of the heaviest two."""
     def make(batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
-        entries, classes, weights = lexicon.read(words)
         ends = np.concatenate([[0], np.cumsum(CLAUSE_ENDS[words.data], dtype=np.int64)])
         clause = np.zeros(len(words), dtype=np.int64)
         clause[1:] = np.cumsum(ends[words.starts[1:]] > ends[words.ends[:-1]])
         text = words.text_of_word()
         clause += text  # the next text starts a clause
+        entries, classes, weights = lexicon.read(words, clause)
         found = np.zeros((batch.num_rows, SIGNALS))
         hits = np.flatnonzero(weights > 0)
         for c in np.unique(clause[hits]).tolist():
@@ -116,8 +151,8 @@ def _signals(lexicon: Lexicon):
     return map_words(LETTERS, "text", make)
 
 
-def learn_insults(docs: DataFrame, most: int = 50_000) -> dict[str, float]:
-    """Words that mark documents (text, label) as toxic, with weights, at most the ``most`` heaviest.
+def learn_insults(docs: DataFrame) -> dict[str, float]:
+    """All words that mark documents (text, label) as toxic, with weights. The documents are a bounded sample, and so are the words.
 
     The weight is a low estimate of the log odds that a document with the word is toxic, from document counts.
     """
@@ -128,7 +163,7 @@ def learn_insults(docs: DataFrame, most: int = 50_000) -> dict[str, float]:
     total = docs.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5
     odds = F.log(toxic / clean * ((total[1] or 0) + 1) / ((total[0] or 0) + 1)) - 1.5 * F.sqrt(1 / toxic + 1 / clean)
-    found = counts.select("word", odds.alias("weight")).where("weight > 1").orderBy(F.desc("weight"), "word").limit(most)
+    found = counts.select("word", odds.alias("weight")).where("weight > 1")
     return {r.word: r.weight for r in found.collect()}
 
 

@@ -308,3 +308,61 @@ def test_pipeline_judges_rows_by_their_own_text(spark, tmp_path):
     expected = [(1, twice), (2, short), (2, long), (None, unnamed), (None, other), (3, copied)]
     assert sorted(((r.doc_id, r.text) for r in found), key=str) == sorted(expected, key=str)
     assert all(r.size == r.taken == len(r.text.split()) for r in found)
+
+
+def context_weight(words: list[str]) -> float:
+    """What a clause's known insults and threats weigh, word by word from the rules in plain terms."""
+    known = {w: c for c, own in toxicity.KNOWN.items() for w in own.split()}
+    classes, total = [known.get(w, toxicity.OTHER) for w in words], 0.0
+    for i, c in enumerate(classes):
+        before, near, behind = classes[:i], classes[max(0, i - 3):i], classes[i + 1:i + 4]
+        if c in (toxicity.INSULT, toxicity.THREAT):
+            factor = 0.2 if toxicity.NEGATION in near else 1.0
+            factor *= 0.5 if toxicity.REPORT in before else 1.0
+            if c == toxicity.INSULT:
+                factor *= 3.0 * (1.5 if toxicity.TARGET in before else 1.0)
+            else:
+                factor *= 1.5 if toxicity.TARGET in behind else 0.3
+            total += factor
+    return total
+
+
+def clause_weights(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = docs.mapInArrow(toxicity._signals(toxicity.Lexicon({})), "doc_id long, signals array<double>").collect()
+    return {r.doc_id: r.signals for r in found}
+
+
+def test_insults_and_threats_in_context(spark):
+    """Made-up clauses over the known words, against the rules applied word by word."""
+    draw = random.Random(9)
+    vocabulary = ["idiot", "kill", "hurt", "you", "people", "not", "never", "said", "weeds", "the", "très"]
+    clauses = [[[draw.choice(vocabulary) for _ in range(draw.randrange(1, 9))] for _ in range(draw.randrange(1, 4))] for _ in range(150)]
+    texts = [". ".join(" ".join(c) for c in text) for text in clauses] + ["", None]
+    found = clause_weights(spark, texts)
+    for i, text in enumerate(clauses):
+        weights = [context_weight(c) for c in text]
+        assert found[i][:2] == pytest.approx([sum(weights), max(weights)]), texts[i]
+    assert found[150] == found[151] == [0.0] * toxicity.SIGNALS
+
+
+def test_threats_need_an_object_and_phrases_count_whole(spark):
+    texts = ["I will kill you", "people kill weeds", "kill weeds. You", "a waste of space", "a waste. Of space", "I will make you pay", "you pay"]
+    found = clause_weights(spark, texts)
+    total = [found[i][0] for i in range(len(texts))]
+    assert total[0] > 3 * total[1] and total[1] == total[2] > 0
+    assert total[3] > 0 == total[4] and total[5] > 0 == total[6]
+
+
+def test_toxicity_of_odd_tables(spark, none):
+    """Labels and texts made up for the test: one learned insult, repeated rows, nulls, a very long text, clashing columns."""
+    rows = [(i, f"some words {i} " + ("you zorgle" if i % 4 == 0 else "and more"), i % 4 == 0) for i in range(400)]
+    odd = [(1000, None), (1001, ""), (1002, "calm " * 200_000), (1003, "you zorgle"), (1003, "you zorgle"), (None, "you zorgle")]
+    docs = spark.createDataFrame([(i, t, "odd", 1) for i, t, _ in rows] + [(i, t, "odd", 1) for i, t in odd], "doc_id long, text string, signals string, label int")
+    labels = spark.createDataFrame([(i, int(y)) for i, _, y in rows] + [(1, None)], "doc_id long, label int")
+    scores = {(r.doc_id, r.score) for r in toxicity.score_toxicity(docs, labels).collect()}
+    by_id = dict(scores)
+    assert len(scores) == len(by_id) == 405
+    assert min(by_id[i] for i in (0, 4, 1003, None)) > 0.7 > 0.3 > max(by_id[i] for i in (1, 2, 1000, 1001, 1002))
+    assert toxicity.score_toxicity(docs.where("false"), labels).count() == 0
+    assert {r.score for r in toxicity.score_toxicity(docs, labels.where("false")).collect()} == {0.5}
