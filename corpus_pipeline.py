@@ -1,7 +1,10 @@
 """Turn raw documents into a training mix: five stages, each written as Parquet before the next reads it.
 
 A document is known by its doc_id and its text as it was landed, so rows that share a doc_id, or have none, are judged
-each by its own text. The first stage adds this key as the column ``row``, and the last one leaves it out.
+each by its own text; of equal ones a stage keeps all or none, but for near_duplicates, which keeps one. The first stage
+adds this key as the column ``corpus_row`` and the last one puts ``mix_size`` and ``mix_taken`` in its place. Documents keep
+all their other columns. Null and empty texts are documents like any other, though the mix takes no words from them.
+Without documents every stage returns none.
 """
 
 from __future__ import annotations
@@ -18,26 +21,29 @@ from shoplake.llm.substrings import remove_repeats
 from shoplake.session import run_dir
 
 
+KEY = "corpus_row"
+
+
 def by_row(docs: DataFrame) -> DataFrame:
     """``docs`` with the key of each row in place of its doc_id, for operators that name their results by doc_id."""
-    return docs.withColumn("doc_id", F.col("row"))
+    return docs.withColumn("doc_id", F.col(KEY))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, fitted to the labelled ones, gives a quality of at least 0.3."""
     # Rows without an id come last in the order of keys.
-    docs = docs.withColumn("row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")))
+    docs = docs.withColumn(KEY, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")))
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    labels = docs.select("doc_id", "row").distinct().join(labels, "doc_id").select(F.col("row").alias("doc_id"), "label")
+    labels = docs.select("doc_id", KEY).distinct().join(labels, "doc_id").select(F.col(KEY).alias("doc_id"), "label")
     poor = score_quality(by_row(docs), labels).where("score < 0.3")
-    return docs.join(poor.select(F.col("doc_id").alias("row")), "row", "left_anti")
+    return docs.join(poor.select(F.col("doc_id").alias(KEY)), KEY, "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates one row: that with the smallest id, and of equal rows only one."""
     copies = near_duplicates(by_row(docs), shingle=3, bits=2).where("doc_id != component_id")
-    single = docs.groupBy("row").agg(F.min(F.struct(*[c for c in docs.columns if c != "row"])).alias("doc")).select("row", "doc.*")
-    return single.join(copies.select(F.col("doc_id").alias("row")), "row", "left_anti")
+    single = docs.groupBy(KEY).agg(F.min(F.struct(*[c for c in docs.columns if c != KEY])).alias("doc")).select(KEY, "doc.*")
+    return single.join(copies.select(F.col("doc_id").alias(KEY)), KEY, "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,13 +58,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no 10-word window of a benchmark item."""
     leaks = find_benchmark(by_row(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10).where(F.size("items") > 0)
-    return docs.join(leaks.select(F.col("doc_id").alias("row")), "row", "left_anti")
+    return docs.join(leaks.select(F.col("doc_id").alias(KEY)), KEY, "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes words from, with their size and how many words it takes, repeats counted."""
     taken = mix_sources(sized(by_row(docs)), one_two_three, most=3).where("taken > 0")
-    return docs.join(taken.select(F.col("doc_id").alias("row"), "size", "taken"), "row").drop("row")
+    taken = taken.select(F.col("doc_id").alias(KEY), F.col("size").alias("mix_size"), F.col("taken").alias("mix_taken"))
+    return docs.drop("mix_size", "mix_taken").join(taken, KEY).drop(KEY)
 
 
 STAGES = [

@@ -282,14 +282,14 @@ def test_pipeline_handles_odd_documents(spark, docs, tmp_path):
     spark.createDataFrame([(1, None)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = corpus_pipeline.run(spark, str(tmp_path))
-    assert {"doc_id", "text", "source", "taken"} <= set(found.columns)
+    assert {"doc_id", "text", "source", "mix_taken"} <= set(found.columns)
     assert found.count() > 0
 
 
 def test_near_duplicates_leave_one_row(spark):
     rows = [(1, "landed twice and clean"), (1, "landed twice and clean"), (None, "landed twice and clean"), (None, "another text with no id at all")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn(
-        "row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")))
+        corpus_pipeline.KEY, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")))
     found = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted(((r.doc_id, r.text) for r in found), key=str) == [rows[0], rows[3]]
 
@@ -300,14 +300,17 @@ def test_pipeline_judges_rows_by_their_own_text(spark, tmp_path):
     text = lambda n: " ".join("".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(n))
     twice, leaked, short, long, unnamed, other, copied = (text(n) for n in (60, 50, 20, 200, 70, 45, 80))
     rows = [(1, twice), (1, twice), (2, leaked), (2, short), (2, long), (None, unnamed), (None, unnamed), (None, other), (3, copied), (None, copied)]
-    spark.createDataFrame([(d, t, "en", "web", len(t)) for d, t in rows], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+    own = "row string, size string, taken string, target int, label string"  # the stages use these names inside
+    spark.createDataFrame([(d, t, "en", "web", len(t), "r", "s", "t", 5, "l") for d, t in rows],
+                          f"doc_id long, text string, lang string, source string, n_chars long, {own}").write.parquet(
         f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(9, None)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     expected = [(1, twice), (2, short), (2, long), (None, unnamed), (None, other), (3, copied)]
     assert sorted(((r.doc_id, r.text) for r in found), key=str) == sorted(expected, key=str)
-    assert all(r.size == r.taken == len(r.text.split()) for r in found)
+    assert all(r.mix_size == r.mix_taken == len(r.text.split()) for r in found)
+    assert {(r.row, r["size"], r.taken, r.target, r.label) for r in found} == {("r", "s", "t", 5, "l")}
 
 
 def context_weight(words: list[str]) -> float:
