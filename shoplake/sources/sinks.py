@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-# keys of written rows are kept in folders of this many consecutive keys
+# keys of written rows are kept in folders of so many consecutive keys, unless the keys of a source lie further apart
 KEY_BLOCK = 1_000_000
 
 
@@ -39,7 +39,7 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
+def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this module created earlier in the same call."""
     fs, hpath = _fs_path(spark, path)
     fs.delete(hpath, True)
@@ -64,7 +64,7 @@ def _replace(spark: SparkSession, rows: DataFrame, path: str, parts: list[str])
     rows.write.mode("overwrite").partitionBy(*parts).parquet(staging)
     read_partitioned(spark, staging, rows.schema).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
-    _remove_own(spark, staging)
+    remove_own(spark, staging)
 
 
 def merge_partitions(spark: SparkSession, rows: DataFrame, path: str, parts: list[str],
@@ -133,24 +133,39 @@ def write_batch(rows: DataFrame, path: str, batch_id: int, partition_col: str |
     w.parquet(f"{path}/batch={batch_id:012d}")
 
 
-def unseen(spark: SparkSession, rows: DataFrame, key: str, path: str, batch_id: int) -> DataFrame:
+def read_folders(spark: SparkSession, path: str, schema: str | T.StructType, part: str, values: list) -> DataFrame:
+    """The partitions of ``values`` only: no others are listed, so the cost does not grow with the table."""
+    found = [p for p in (f"{path}/{part}={v}" for v in values) if exists(spark, p)]
+    empty = spark.createDataFrame([], schema)
+    return spark.read.schema(empty.schema).option("basePath", path).parquet(*found).select(*empty.columns) if found else empty
+
+
+def insert_batch(spark: SparkSession, rows: DataFrame, path: str, part: str, keys: list[str], batch_id: int) -> DataFrame:
+    """Add those of a batch's ``rows`` whose ``keys`` no other batch has stored in their partition; returns them, read back.
+
+    ``rows`` are unique by ``keys``. They go to folders of their batch, which a re-run replaces, so it finds the same rows new.
+    """
+    values = [r[0] for r in rows.select(part).distinct().collect()]
+    schema = T.StructType([*rows.schema.fields, T.StructField("batch", T.LongType())])
+    stored = read_folders(spark, path, schema, part, values).where(F.col("batch") != batch_id)
+    fresh = rows.join(stored.select(part, *keys), [part, *keys], "left_anti").select(*rows.columns).withColumn("batch", F.lit(batch_id))
+    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part, "batch").parquet(path)
+    return read_folders(spark, path, schema, part, [f"{v}/batch={batch_id}" for v in values])
+
+
+def unseen(spark: SparkSession, rows: DataFrame, key: str, path: str, batch_id: int, block: int = KEY_BLOCK) -> DataFrame:
     """Rows, one per ``key``, whose key no other batch has recorded under ``path``, however late they come.
 
-    Keys are whole numbers that grow over time; only the blocks that the batch's keys fall in are read.
+    Keys are whole numbers that grow over time; only the blocks of ``block`` numbers that the batch's keys fall in are read.
     """
-    block = F.floor(F.col(key) / KEY_BLOCK)
-    blocks = [r[0] for r in rows.select(block).distinct().collect()]
-    known = [p for p in (f"{path}/block={b}" for b in blocks) if exists(spark, p)]
-    fresh = rows.dropDuplicates([key])
-    if not known:
-        return fresh
-    seen = spark.read.schema(f"{key} BIGINT, block BIGINT, batch BIGINT").option("basePath", path).parquet(*known)
-    return fresh.join(seen.where(F.col("batch") != batch_id).select(key), key, "left_anti")
+    blocks = [r[0] for r in rows.select(F.expr(f"{key} div {block}")).distinct().collect()]
+    seen = read_folders(spark, path, f"{key} BIGINT, block BIGINT, batch BIGINT", "block", blocks)
+    return rows.dropDuplicates([key]).join(seen.where(F.col("batch") != batch_id).select(key), key, "left_anti")
 
 
-def record_keys(rows: DataFrame, key: str, path: str, batch_id: int) -> None:
+def record_keys(rows: DataFrame, key: str, path: str, batch_id: int, block: int = KEY_BLOCK) -> None:
     """Record the keys of a batch once its rows are written; a re-run batch replaces what it recorded."""
-    (rows.select(key, F.floor(F.col(key) / KEY_BLOCK).alias("block"), F.lit(batch_id).alias("batch"))
+    (rows.select(key, F.expr(f"{key} div {block}").alias("block"), F.lit(batch_id).alias("batch"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block", "batch").parquet(path))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplake.sources.sinks import KEY_BLOCK
 from shoplake.sources.tables import SCHEMAS
 
 
@@ -31,6 +32,8 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets:
 
 # offsets count up in each partition; together with the partition's number they are unique in the topic
 PARTITIONS = 1 << 12
+# positions are that much further apart than offsets, and so are the blocks in which streams keep the positions they have written
+TOPIC_KEY_BLOCK = KEY_BLOCK * PARTITIONS
 
 
 def _position() -> Column:

@@ -8,8 +8,9 @@ The running maximum is exact per message, not per micro-batch: inside a batch, o
 into fixed blocks, each block's maximum is carried forward with a window over the few block
 rows, and the rows of a block take a running maximum in offset order; the largest event time
 of earlier batches is kept in a small progress folder. The stored DAU table itself is the
-"seen" set: a batch only inserts (mid, dt) keys the table does not hold yet, so a replayed or
-re-run batch adds nothing. Each batch also records what it saw per event day (page views, entry
+"seen" set: a batch only inserts (mid, dt) keys that no other batch has stored, so a replayed or
+re-run batch adds nothing. The hours of the inserted rows are counted per batch and added up when
+read, so stored days are not counted again. Each batch also records what it saw per event day (page views, entry
 views, late entries, device-days) under ``_stage_counts``, replaced if the batch is re-run.
 """
 
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake.functions.time import utc_day
 from shoplake.operators import dau, logsplit
 from shoplake.sources.app_log import parse_messages
-from shoplake.sources.sinks import in_partitions, read_partitioned, upsert_partitions
+from shoplake.sources.sinks import insert_batch, write_batch
 
 OFFSET_BLOCK = 10_000
 LATENESS_MS = 48 * 3_600_000
@@ -93,11 +94,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
     entries = on_time_entries(parsed, prior).persist()
     rows = dau.enrich_dau(dau_batch_rows(entries), load_users(), load_provinces()).persist()
     try:
-        table = f"{out}/dau"
-        if not rows.isEmpty():
-            upsert_partitions(spark, rows, table, "dt", ["mid", "dt"], keep="old")
-            stored = read_partitioned(spark, table, rows.schema).where(in_partitions(rows, ["dt"]))
-            upsert_partitions(spark, dau.hourly_counts(stored), f"{out}/dau_hourly", "dt", ["dt", "hr"], keep="new")
+        fresh = insert_batch(spark, rows, f"{out}/dau", "dt", ["mid"], batch_id)
+        write_batch(dau.hourly_counts(fresh), f"{out}/dau_hourly", batch_id)
         batch_stage_counts(parsed, entries).write.mode("overwrite").parquet(
             f"{out}/_stage_counts/batch={batch_id:012d}")
         parsed.agg(F.greatest(F.lit(prior).cast("bigint"), F.max("ts")).alias("max_ts")).write.mode("overwrite").parquet(f"{progress}/batch={batch_id:012d}")
@@ -107,6 +105,12 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
         parsed.unpersist()
 
 
+def hourly_devices(spark: SparkSession, out: str) -> DataFrame:
+    """(dt, hr, devices) of the stored table, from the counts that each batch wrote."""
+    counts = spark.read.schema("dt STRING, hr STRING, devices BIGINT").parquet(f"{out}/dau_hourly")
+    return counts.groupBy("dt", "hr").agg(F.sum("devices").alias("devices"))
+
+
 def start_dau_stream(stream: DataFrame, out: str, checkpoint: str, load_users: Callable[[], DataFrame],
                      load_provinces: Callable[[], DataFrame], trigger: dict | None = None) -> StreamingQuery:
     """Keep ``out/dau`` (partitioned by dt) and ``out/dau_hourly`` current; dimensions are

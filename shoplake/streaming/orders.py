@@ -1,17 +1,23 @@
 """Streaming order-wide table: headers and lines joined as they arrive, in either order.
 
-Both sides come from the change stream's insert facts and are stored by creation day, one row per id. Each
-micro-batch joins its new lines to all stored headers and its new headers to all stored lines of the days within
-the bound, so a pair is found when its second side arrives, however much later or older that is than other orders.
-Pairs are widened with the dimensions current at write time and added to create_date partitions by detail_id; a
-replayed change or a re-run batch leaves the table as it was.
+Both sides come from the change stream's insert facts and are stored by blocks of order ids. Each micro-batch joins its
+new lines and headers to what is stored of their orders, so a pair is found when its second side arrives, however much
+later or older that is than other orders, and only blocks with new rows are read. An id that was inserted several times
+counts with its first insert, the smallest change_seq. If that one arrives last, its pair is written again; of a line's
+rows, ``read_order_wide`` takes the one with the first inserts. What a batch writes lies in folders of its own, so a
+re-run replaces it and replayed changes add nothing.
+
+Headers and lines are needed while the other side may still arrive. A block that this run of the stream made is removed
+once its newest row was created more than ``retain_days`` before the newest of all; pairs that come together later than
+that are left to the reconciliation of headers and lines.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +25,12 @@ from shoplake.operators import cdc
 from shoplake.operators.enrich import with_province, with_user
 from shoplake.operators.orders import HEADER_COLUMNS, LINE_COLUMNS, WIDE_COLUMNS
 from shoplake.sources.db_changes import normalize_changes, route_changes
-from shoplake.sources.sinks import in_partitions, read_partitioned, upsert_partitions
+from shoplake.sources.sinks import exists, folders, insert_batch, read_folders, remove_own
+
+#: Orders are stored in folders of so many consecutive ids.
+ORDER_BLOCK = 100_000
+#: Of a line's rows the first in this order counts.
+VERSION = ["_lseq", "_hseq", "gone"]
 
 
 def _event_time(text_col: str) -> F.Column:
@@ -27,63 +38,87 @@ def _event_time(text_col: str) -> F.Column:
 
 
 def _order_facts(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Headers and lines of a batch with their creation time and day; a row without a readable time can never pair."""
+    """Headers and lines of a batch with their creation time and block; a row without a readable time or an order can never pair."""
     headers = cdc.order_header_facts(routed).withColumn("_ht", _event_time("create_time")).select(
         F.col("id").alias("_hid"), F.col("change_seq").alias("_hseq"), *HEADER_COLUMNS, "_ht")
     lines = cdc.order_line_facts(routed).withColumn("_lt", _event_time("create_time")).select(
         F.col("id").alias("detail_id"), F.col("change_seq").alias("_lseq"), *LINE_COLUMNS, "_lt")
-    return tuple(side.where(F.col(time).isNotNull()).withColumn("_day", F.date_format(time, "yyyy-MM-dd"))
-                 for side, time in ((headers, "_ht"), (lines, "_lt")))
-
-
-def _stored_near(spark: SparkSession, path: str, new: DataFrame, like: DataFrame, bound: str) -> DataFrame:
-    """Stored rows of the days that lie within ``bound`` of the days of ``new``."""
-    first, last = (F.date_format(F.to_timestamp("_day") + sign * F.expr(f"INTERVAL {bound}"), "yyyy-MM-dd") for sign in (-1, 1))
-    days = new.select(F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias("_day")).select(F.col("_day").cast("string"))
-    return read_partitioned(spark, path, like.schema).where(in_partitions(days, ["_day"])).drop("_day")
-
-
-def order_pairs(spark: SparkSession, routed: DataFrame, facts: str, bound: str = "24 hours") -> DataFrame:
-    """Store a batch's headers and lines under ``facts``; returns the (line, header) pairs that they complete."""
-    headers, lines = _order_facts(routed)
-    upsert_partitions(spark, headers, f"{facts}/headers", "_day", ["_hid"], keep="old")
-    upsert_partitions(spark, lines, f"{facts}/lines", "_day", ["detail_id"], keep="old")
+    return tuple(side.where(F.col(time).isNotNull() & F.col(order).isNotNull()).withColumn("_block", F.expr(f"{order} div {ORDER_BLOCK}"))
+                 for side, time, order in ((headers, "_ht", "_hid"), (lines, "_lt", "order_id")))
+
+
+def _first(rows: DataFrame, key: str, seq: str) -> DataFrame:
+    """Of each id the first insert."""
+    return rows.withColumn("_no", F.row_number().over(Window.partitionBy(key).orderBy(seq))).where("_no = 1").drop("_no")
+
+
+def order_pairs(spark: SparkSession, routed: DataFrame, facts: str, batch_id: int, newest: dict[int, dt.datetime],
+                bound: str = "24 hours") -> DataFrame:
+    """Store a batch's headers and lines under ``facts``; returns the (line, header) pairs that they complete or change.
+
+    A pair that is too far apart, or that a changed header takes out of a day, is marked as ``gone`` from that day.
+    ``newest`` gets the latest creation time of every block with new rows.
+    """
+    sides = [(side, f"{facts}/{name}", seq) for side, name, seq in zip(_order_facts(routed), ("headers", "lines"), ("_hseq", "_lseq"))]
+    new = [insert_batch(spark, side, path, "_block", [seq], batch_id) for side, path, seq in sides]
+    times = new[0].select("_block", F.col("_ht").alias("_t")).union(new[1].select("_block", "_lt"))
+    blocks = {r[0]: r[1] for r in times.groupBy("_block").agg(F.max("_t")).collect()}
+    newest |= {b: max(t, newest.get(b, t)) for b, t in blocks.items()}
+    touched = new[0].select(F.col("_hid").alias("_touched")).union(new[1].select("order_id")).distinct()
+    headers, lines = (read_folders(spark, path, fresh.schema, "_block", list(blocks)).where(F.col("batch") <= batch_id).join(touched, F.col(key) == F.col("_touched"), "left_semi")
+                      for (_, path, _), fresh, key in zip(sides, new, ("_hid", "order_id")))
+    headers = headers.drop("_block").withColumnRenamed("batch", "_hbatch")
+    counted, lines = _first(headers, "_hid", "_hseq"), _first(lines.drop("_block").withColumnRenamed("batch", "_lbatch"), "detail_id", "_lseq")
+    gap = F.expr(f"INTERVAL {bound}")
+    met = lines.join(counted, F.col("order_id") == F.col("_hid")).withColumn("gone", ~F.col("_lt").between(F.col("_ht") - gap, F.col("_ht") + gap))
+    changed = met.where((F.col("_lbatch") == batch_id) | (F.col("_hbatch") == batch_id))
+    later = headers.where(F.col("_hbatch") < batch_id).select(F.col("_hid").alias("_id"), F.col("create_date").alias("_old_date")).distinct()
+    left = changed.where(F.col("_hbatch") == batch_id).join(later, F.col("_hid") == F.col("_id")).where(
+        ~F.col("_old_date").eqNullSafe(F.col("create_date"))).withColumns({"create_date": F.col("_old_date"), "gone": F.lit(True)})
+    return changed.unionByName(left.drop("_id", "_old_date"))
+
+
+def write_pairs(spark: SparkSession, pairs: DataFrame, out: str, batch_id: int, load_users: Callable[[], DataFrame],
+                load_provinces: Callable[[], DataFrame]) -> None:
+    """Widen a batch's pairs with the dimensions of this moment and write them by creation day."""
+    wide = with_province(pairs, load_provinces(), F.col("province_id"))
+    wide = with_user(wide, load_users(), F.col("user_id"), F.try_to_date(F.col("create_date"), "yyyy-MM-dd"), "detail_id")
+    rows = wide.select(*WIDE_COLUMNS, *VERSION, F.lit(batch_id).alias("batch"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("create_date", "batch").parquet(out)
 
-    def near(new_lines: DataFrame, new_headers: DataFrame) -> DataFrame:
-        gap = F.expr(f"INTERVAL {bound}")
-        return new_lines.join(new_headers, (F.col("order_id") == F.col("_hid")) & (
-            F.col("_lt") >= F.col("_ht") - gap) & (F.col("_lt") <= F.col("_ht") + gap))
 
-    return near(lines.drop("_day"), _stored_near(spark, f"{facts}/headers", lines, headers, bound)).unionByName(
-        near(_stored_near(spark, f"{facts}/lines", headers, lines, bound), headers.drop("_day")))
+def read_order_wide(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The order-wide rows that a stream wrote to ``out``, one for each line."""
+    rows = spark.read.schema(f"{schema}, _lseq BIGINT, _hseq BIGINT, gone BOOLEAN").parquet(out)
+    return rows.withColumn("_no", F.row_number().over(Window.partitionBy("detail_id").orderBy(*VERSION))).where("_no = 1 AND NOT gone").drop("_no", *VERSION)
 
 
-def write_pairs(spark: SparkSession, pairs: DataFrame, out: str, load_users: Callable[[], DataFrame],
-                load_provinces: Callable[[], DataFrame]) -> None:
-    wide = with_province(pairs, load_provinces(), F.col("province_id"))
-    wide = with_user(wide, load_users(), F.col("user_id"), F.try_to_date(F.col("create_date"), "yyyy-MM-dd"), "detail_id")
-    # a replayed insert can pair twice; the original (smallest change_seq on each side) wins
-    first = (wide.withColumn("_o", F.struct("_lseq", "_hseq")).groupBy("detail_id")
-             .agg(F.min(F.struct("_o", *[c for c in WIDE_COLUMNS if c != "detail_id"])).alias("_w")))
-    rows = first.select("detail_id", *[F.col(f"_w.{c}").alias(c) for c in WIDE_COLUMNS if c != "detail_id"]).persist()
-    try:
-        upsert_partitions(spark, rows, out, "create_date", ["detail_id"], keep="old")
-    finally:
-        rows.unpersist()
+def _retire(spark: SparkSession, facts: str, newest: dict[int, dt.datetime], kept: set[int], retain_days: int) -> None:
+    """Remove the blocks whose newest row lies more than ``retain_days`` behind the newest of all, but for ``kept``."""
+    old = [b for b, t in newest.items() if max(newest.values()) - t > dt.timedelta(days=retain_days)]
+    for block in old:
+        for side in ("headers", "lines"):
+            if block not in kept and exists(spark, path := f"{facts}/{side}/_block={block}"):
+                remove_own(spark, path)
+        del newest[block]
 
 
 def start_order_wide_stream(changes: DataFrame, routes: DataFrame, out: str, checkpoint: str,
                             load_users: Callable[[], DataFrame], load_provinces: Callable[[], DataFrame],
-                            trigger: dict | None = None, bound: str = "24 hours") -> StreamingQuery:
+                            trigger: dict | None = None, bound: str = "24 hours", retain_days: int = 30) -> StreamingQuery:
     """Keep the order-wide table at ``out`` current; headers and lines are stored beside it, in ``out``_facts."""
     spark = changes.sparkSession
-    trigger = trigger or {"processingTime": "5 seconds"}
+    trigger, facts = trigger or {"processingTime": "5 seconds"}, f"{out}_facts"
+    # what earlier runs have stored stays for whoever looks after the storage
+    kept = {int(name.removeprefix("_block=")) for side in ("headers", "lines") for name in folders(spark, f"{facts}/{side}") if name.startswith("_block=")}
+    newest: dict[int, dt.datetime] = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         routed = route_changes(normalize_changes(batch), routes).persist()
         try:
-            write_pairs(spark, order_pairs(spark, routed, f"{out}_facts", bound), out, load_users, load_provinces)
+            write_pairs(spark, order_pairs(spark, routed, facts, batch_id, newest, bound), out, batch_id, load_users, load_provinces)
         finally:
             routed.unpersist()
+        _retire(spark, facts, newest, kept, retain_days)
 
     return changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators import cdc, logsplit, orders, search
+from shoplake.plans import changes
 from shoplake.plans.streams import wide_table_schema
 from shoplake.sources.app_log import parse_messages
 from shoplake.sources.db_changes import normalize_changes, route_changes
 from shoplake.sources.tables import SCHEMAS, read_table, stream_table
 from shoplake.sources.topics import as_app_log
 from shoplake.streaming import cdc_router, log_split, orders as order_job
+from tests.conftest import as_bag
 
 DAY = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
 TO_END = {"availableNow": True}
@@ -106,3 +110,36 @@ def test_stays_end_with_the_next_status(spark):
     rows = spark.createDataFrame([(seq, 7, ts, json.dumps({"order_status": s})) for seq, ts, s in steps], "change_seq long, id long, ts long, data string")
     assert sorted(map(tuple, orders.status_dwell_time(rows).collect())) == [
         ("1970-01-01", "1001", 1, 2.0, 2.0), ("1970-01-01", "1002", 1, 1.0, 1.0), ("1970-01-02", "1001", 1, 22.0, 22.0)]
+
+
+def order_inserts() -> list[tuple]:
+    """Orders and lines invented for the test; some are inserted again with another day, amount or product."""
+    draw, rows, times = random.Random(5), [], [f"2026-03-0{d} {h}:15:00" for d in (2, 3, 4) for h in ("01", "12", "23")]
+    for seq in range(1, 161):
+        order = draw.randrange(1, 25)
+        if draw.random() < 0.4:
+            table, data = "order_info", {"id": order, "province_id": 1, "order_status": "1001", "user_id": 7, "total_amount": seq}
+        else:
+            table, data = "order_detail", {"id": order * 100 + draw.randrange(3), "order_id": order, "sku_id": seq, "sku_name": "red", "sku_num": 1, "split_total_amount": seq}
+        rows.append((seq, 1, "shop", table, "insert", 1_772_000_000 + seq, json.dumps(data | {"create_time": draw.choice(times)}), None))
+    return rows
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_repeated_headers_and_lines_in_any_order(spark, data_root, tmp_path, seed):
+    rows, root = order_inserts(), str(tmp_path)
+    spark.createDataFrame(rows, SCHEMAS["db_changes"]).write.parquet(f"{root}/db_changes.parquet")
+    for name in ("provinces", "route_tables"):
+        read_table(spark, str(data_root / "sf0.001"), name).write.parquet(f"{root}/{name}.parquet")
+    random.Random(seed).shuffle(rows)
+    users = cdc.user_dimension(cdc.dim_snapshot(changes.routed_changes(spark, root)))
+    for k in range(5):  # the last slice repeats the first
+        spark.createDataFrame(rows[k % 4::4], SCHEMAS["db_changes"]).coalesce(1).write.parquet(f"{root}/landed/{k}")
+        landed = spark.readStream.schema(SCHEMAS["db_changes"]).option("recursiveFileLookup", "true").parquet(f"{root}/landed")
+        query = order_job.start_order_wide_stream(landed, read_table(spark, root, "route_tables"), f"{root}/wide", f"{root}/checkpoint",
+                                               lambda: users, lambda: read_table(spark, root, "provinces"), {"availableNow": True})
+        query.awaitTermination()
+    misses = {r.detail_id for r in changes.order_join_misses(spark, root).collect()}
+    expected = [r for r in changes.order_wide_frame(spark, root).select(*orders.WIDE_COLUMNS).collect() if r.detail_id not in misses]
+    found = order_job.read_order_wide(spark, f"{root}/wide", wide_table_schema()).select(*orders.WIDE_COLUMNS).collect()
+    assert misses and as_bag(found) == as_bag(expected)

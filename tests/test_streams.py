@@ -17,7 +17,7 @@ from shoplake.operators.dau import DAU_COLUMNS
 from shoplake.plans import applog, changes, dau as dau_jobs, streams
 from shoplake.sources.app_log import parse_messages
 from shoplake.sources.tables import SCHEMAS, read_table, stream_table
-from shoplake.streaming import cdc_router, log_split
+from shoplake.streaming import cdc_router, dau as dau_stream, log_split
 from tests.conftest import as_bag
 
 ONE_PASS = {"availableNow": True}
@@ -140,8 +140,7 @@ def test_dau_hourly_stream_sums(spark, dau_run):
     counts = defaultdict(int)
     for r in rows:
         counts[(r.dt, r.hr)] += 1
-    hourly_table = spark.read.schema("hr STRING, devices BIGINT, dt STRING").parquet(f"{dau_run}/dau_hourly")
-    hourly = {(r.dt, r.hr): r.devices for r in hourly_table.collect()}
+    hourly = {(r.dt, r.hr): r.devices for r in dau_stream.hourly_devices(spark, dau_run).collect()}
     assert hourly == dict(counts)
 
 
@@ -221,7 +220,7 @@ def test_order_wide_stream_across_batches(spark, data_root):
             stream_table(spark, str(staged), "db_changes", 1), read_table(spark, str(src), "route_tables"),
             f"{out}/wide", f"{out}/_cp", lambda: user_dim, lambda: read_table(spark, str(src), "provinces"), ONE_PASS)
         q.awaitTermination()
-    got = [r.detail_id for r in spark.read.schema(streams.wide_table_schema()).parquet(f"{out}/wide").collect()]
+    got = [r.detail_id for r in order_job.read_order_wide(spark, f"{out}/wide", streams.wide_table_schema()).collect()]
     assert len(got) == len(set(got))
     batch = {r.detail_id for r in changes.order_wide_frame(spark, str(src)).select("detail_id").collect()}
     misses = {r.detail_id for r in changes.order_join_misses(spark, str(src)).collect()}
