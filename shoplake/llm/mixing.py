@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
+#: A plan of up to so many membership patterns is sent to every task, so that a pattern that most documents have stays spread.
+SENT = 100_000
 
 
 def quotas(sizes: dict, weights: dict, most: int = 3) -> dict:
@@ -100,7 +102,8 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list], dict], most: int = 3, s
         "before", F.sum("words").over(in_order) - F.col("words"))
     cut = sums.join(plan.select("pattern", "rest"), "pattern").where(
         (F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") >= F.col("rest"))).select("pattern", F.col("bucket").alias("cut"), "before")
-    planned = own.join(plan.join(cut, "pattern", "left"), "pattern")
+    by_pattern = plan.join(cut, "pattern", "left")
+    planned = own.join(F.broadcast(by_pattern) if len(groups) <= SENT else by_pattern, "pattern")
     at_cut = F.col("bucket") == F.col("cut")
     inside = Window.partitionBy("pattern").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     last = planned.where(at_cut).withColumn(
