@@ -84,7 +84,7 @@ def _in_ranges(docs: DataFrame, partitions: int) -> DataFrame:
     as_guest = F.transform(F.filter(guests, lambda g: (g["of"] == F.col("range")) & g["id"].eqNullSafe(F.col("doc_id"))),
                            lambda g: F.struct(g["range"].alias("range"), g["guest"].alias("guest")))
     dealt = placed.select("doc_id", "text", F.explode(F.concat(own, as_guest) if firsts else own).alias("at")).select("at.*", "doc_id", "text")
-    return dealt.repartition(partitions, "range").sortWithinPartitions("range", "guest", "doc_id", "text")
+    return dealt.repartitionById(partitions, "range").sortWithinPartitions("range", "guest", "doc_id", "text")
 
 
 def _edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
