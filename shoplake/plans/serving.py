@@ -3,7 +3,8 @@
 The DAU table and the page views (partitioned by dt) and the order-wide table (partitioned by create_date) are
 written once by the batch jobs or kept current by the streams. Dashboard requests then read
 only the partitions they name: the date filter reaches the file listing as a partition filter,
-so a request touches one or two days of data however long the history is.
+so a request touches one or two days of data however long the history is. The order stream's own
+table also holds rows that later ones replace; store what ``read_order_wide`` gives to serve from it.
 """
 
 from __future__ import annotations

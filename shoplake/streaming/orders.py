@@ -68,10 +68,13 @@ def order_pairs(spark: SparkSession, routed: DataFrame, facts: str, batch_id: in
     headers, lines = (read_folders(spark, path, fresh.schema, "_block", list(blocks)).where(F.col("batch") <= batch_id).join(touched, F.col(key) == F.col("_touched"), "left_semi")
                       for (_, path, _), fresh, key in zip(sides, new, ("_hid", "order_id")))
     headers = headers.drop("_block").withColumnRenamed("batch", "_hbatch")
+    known = lines.where(F.col("batch") < batch_id).select(F.col("detail_id").alias("_known")).distinct()
     counted, lines = _first(headers, "_hid", "_hseq"), _first(lines.drop("_block").withColumnRenamed("batch", "_lbatch"), "detail_id", "_lseq")
     gap = F.expr(f"INTERVAL {bound}")
     met = lines.join(counted, F.col("order_id") == F.col("_hid")).withColumn("gone", ~F.col("_lt").between(F.col("_ht") - gap, F.col("_ht") + gap))
     changed = met.where((F.col("_lbatch") == batch_id) | (F.col("_hbatch") == batch_id))
+    # only a line that earlier batches had can have a row to take back
+    changed = changed.join(known, F.col("detail_id") == F.col("_known"), "left").where("NOT gone OR _known IS NOT NULL").drop("_known")
     later = headers.where(F.col("_hbatch") < batch_id).select(F.col("_hid").alias("_id"), F.col("create_date").alias("_old_date")).distinct()
     left = changed.where(F.col("_hbatch") == batch_id).join(later, F.col("_hid") == F.col("_id")).where(
         ~F.col("_old_date").eqNullSafe(F.col("create_date"))).withColumns({"create_date": F.col("_old_date"), "gone": F.lit(True)})
