@@ -40,6 +40,19 @@ def split_files(src: Path, name: str, folder: Path, key: str, parts: int, replay
     return paths
 
 
+@pytest.fixture(scope="module")
+def part_files(data_root) -> str:
+    """The landed tables as Spark writes them: a folder of part files each."""
+    root = Path(tempfile.mkdtemp(prefix="parts-"))
+    for name in ("app_log", "db_changes", "route_tables", "provinces"):
+        table = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
+        (root / f"{name}.parquet").mkdir()
+        half = table.num_rows // 2
+        for i, part in enumerate((table.slice(0, half), table.slice(half))):
+            pq.write_table(part, root / f"{name}.parquet" / f"part-{i:05d}.parquet")
+    return str(root)
+
+
 def keys(df, cols):
     rows = [tuple(r) for r in df.select(*cols).collect()]
     return rows
@@ -98,6 +111,12 @@ def test_cdc_router_restart_and_replay(spark, data_root):
     assert sorted(snap, key=repr) == sorted(want_snap, key=repr)
 
 
+def test_cdc_router_reads_tables_of_part_files(spark, part_files):
+    cols = ["kind", "change_seq", "op", "id", "target"]
+    got = keys(streams.cdc_route_stream(spark, part_files), cols)
+    assert got and as_bag(got) == as_bag(keys(changes.cdc_routes(spark, part_files), cols))
+
+
 def brute_force_dau(spark, root, lateness_ms=48 * 3_600_000):
     parsed = parse_messages(read_table(spark, root, "app_log"))
     stamps = sorted({(r.log_offset, r.ts) for r in parsed.where(F.col("ts").isNotNull())
