@@ -154,6 +154,14 @@ def test_dau_stream_matches_brute_force(spark, sf001, dau_run):
     assert len(same) > len(batch) / 2 and all(a == b for a, b in same)
 
 
+def test_dau_hourly_stream_reads_tables_of_part_files(spark, part_files):
+    hours = defaultdict(int)
+    for (_, day), (_, hour) in brute_force_dau(spark, part_files).items():
+        hours[(day, hour)] += 1
+    got = streams.dau_hourly_stream(spark, part_files).collect()
+    assert hours and {(r.dt, r.hr): r.devices for r in got} == dict(hours)
+
+
 def test_dau_hourly_stream_sums(spark, dau_run):
     rows = spark.read.schema(streams.dau_table_schema()).parquet(f"{dau_run}/dau").collect()
     counts = defaultdict(int)
