@@ -154,6 +154,12 @@ def test_dau_stream_matches_brute_force(spark, sf001, dau_run):
     assert len(same) > len(batch) / 2 and all(a == b for a, b in same)
 
 
+def test_dau_stream_reads_tables_of_part_files(spark, part_files):
+    got = streams.dau_stream(spark, part_files).collect()
+    want = brute_force_dau(spark, part_files)
+    assert want and len(got) == len(want) and {(r.mid, r.dt): (r.ts, r.hr) for r in got} == want
+
+
 def test_dau_hourly_stream_reads_tables_of_part_files(spark, part_files):
     hours = defaultdict(int)
     for (_, day), (_, hour) in brute_force_dau(spark, part_files).items():
