@@ -65,6 +65,12 @@ def test_log_split_stream_equals_batch(spark, sf001):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_log_split_stream_reads_tables_of_part_files(spark, part_files):
+    cols = ["route", "log_offset", "elem_no"]
+    got = keys(streams.log_split_stream(spark, part_files), cols)
+    assert got and as_bag(got) == as_bag(keys(logsplit.route_keys(applog.parsed_app_log(spark, part_files)), cols))
+
+
 def test_log_split_restart_and_replay(spark, data_root):
     src = data_root / "sf0.001"
     landing = Path(tempfile.mkdtemp(prefix="landing-"))
