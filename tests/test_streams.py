@@ -190,6 +190,13 @@ def test_order_wide_stream_is_batch_within_bound(spark, sf001):
     assert as_bag(got) == as_bag(batch)
 
 
+def test_order_wide_stream_reads_tables_of_part_files(spark, part_files):
+    got = streams.order_wide_stream(spark, part_files).collect()
+    misses = {r.detail_id for r in changes.order_join_misses(spark, part_files).collect()}
+    batch = [r for r in changes.order_wide_frame(spark, part_files).collect() if r.detail_id not in misses]
+    assert got and as_bag(got) == as_bag(batch)
+
+
 def test_routing_is_reread_every_batch(spark, data_root):
     src = data_root / "sf0.001"
     landing = Path(tempfile.mkdtemp(prefix="landing-"))
