@@ -25,10 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake.functions.time import utc_day
 from shoplake.operators import dau, logsplit
 from shoplake.sources.app_log import parse_messages
-from shoplake.sources.sinks import insert_batch, write_batch
+from shoplake.sources.sinks import insert_batch, staged, write_batch
 
 OFFSET_BLOCK = 10_000
 LATENESS_MS = 48 * 3_600_000
+#: What the job reads of a parsed message.
+MESSAGE_COLUMNS = ["log_offset", "status", "common", "page", "ts"]
 
 
 def latest_before(messages: DataFrame, prior_max: int | None, block: int = OFFSET_BLOCK) -> DataFrame:
@@ -88,21 +90,20 @@ def batch_stage_counts(parsed: DataFrame, entries: DataFrame) -> DataFrame:
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
                   load_users: Callable[[], DataFrame], load_provinces: Callable[[], DataFrame]) -> None:
-    parsed = parse_messages(batch).persist()
     progress = f"{out}/_progress"
     prior = _prior_max(spark, progress, batch_id)
-    entries = on_time_entries(parsed, prior).persist()
-    rows = dau.enrich_dau(dau_batch_rows(entries), load_users(), load_provinces()).persist()
-    try:
-        fresh = insert_batch(spark, rows, f"{out}/dau", "dt", ["mid"], batch_id)
-        write_batch(dau.hourly_counts(fresh), f"{out}/dau_hourly", batch_id)
-        batch_stage_counts(parsed, entries).write.mode("overwrite").parquet(
-            f"{out}/_stage_counts/batch={batch_id:012d}")
-        parsed.agg(F.greatest(F.lit(prior).cast("bigint"), F.max("ts")).alias("max_ts")).write.mode("overwrite").parquet(f"{progress}/batch={batch_id:012d}")
-    finally:
-        rows.unpersist()
-        entries.unpersist()
-        parsed.unpersist()
+    with staged(spark, parse_messages(batch).select(*MESSAGE_COLUMNS), out) as parsed:
+        entries = on_time_entries(parsed, prior).persist()
+        rows = dau.enrich_dau(dau_batch_rows(entries), load_users(), load_provinces()).persist()
+        try:
+            fresh = insert_batch(spark, rows, f"{out}/dau", "dt", ["mid"], batch_id)
+            write_batch(dau.hourly_counts(fresh), f"{out}/dau_hourly", batch_id)
+            batch_stage_counts(parsed, entries).write.mode("overwrite").parquet(
+                f"{out}/_stage_counts/batch={batch_id:012d}")
+            parsed.agg(F.greatest(F.lit(prior).cast("bigint"), F.max("ts")).alias("max_ts")).write.mode("overwrite").parquet(f"{progress}/batch={batch_id:012d}")
+        finally:
+            rows.unpersist()
+            entries.unpersist()
 
 
 def hourly_devices(spark: SparkSession, out: str) -> DataFrame:

@@ -286,3 +286,30 @@ def test_dau_stream_stage_counts(spark, sf001, dau_run):
 
 def applog_stage_counts(spark, root):
     return dau_jobs.dau_stage_counts(spark, root).collect()
+
+
+def landed(spark, *values):
+    """App messages made up for a test, in arrival order."""
+    rows = [(i, 0, dt.datetime(2026, 3, 2, 12), v) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, SCHEMAS["app_log"])
+
+
+MADE_UP = ('{"common":{"mid":"m1"},"page":{"page_id":"home"},"ts":1772409630687}',
+           '{"common":{"mid":"m2"},"page":{"page_id":"home"},"ts":1772409630688}', "no json")
+
+
+def memory_use(monkeypatch, module, name):
+    """Whether the messages that a step of ``module`` is given are held in memory, noted per call."""
+    step, held = getattr(module, name), []
+    monkeypatch.setattr(module, name, lambda parsed, *args: held.append(parsed.storageLevel.useMemory) or step(parsed, *args))
+    return held
+
+
+def test_dau_batch_leaves_memory_to_its_sorts(spark, sf001, monkeypatch):
+    out = tempfile.mkdtemp(prefix="dau-")
+    held = memory_use(monkeypatch, dau_stream, "on_time_entries")
+    users = spark.createDataFrame([], "id BIGINT, gender STRING, birthday DATE")
+    dau_stream.process_batch(spark, landed(spark, *MADE_UP), 0, out, lambda: users, lambda: read_table(spark, sf001, "provinces"))
+    assert held == [False]
+    assert [tuple(r) for r in dau_stream.hourly_devices(spark, out).collect()] == [("2026-03-02", "00", 2)]
+    assert not list(Path(out).glob("_staging/*"))
