@@ -313,3 +313,13 @@ def test_dau_batch_leaves_memory_to_its_sorts(spark, sf001, monkeypatch):
     assert held == [False]
     assert [tuple(r) for r in dau_stream.hourly_devices(spark, out).collect()] == [("2026-03-02", "00", 2)]
     assert not list(Path(out).glob("_staging/*"))
+
+
+def test_log_split_batch_leaves_memory_to_its_shuffles(spark, monkeypatch):
+    out = tempfile.mkdtemp(prefix="split-")
+    held = memory_use(monkeypatch, log_split, "split_routes")
+    log_split.write_split_batch(landed(spark, *MADE_UP), 0, out)
+    assert held == [False]
+    assert sorted(r.log_offset for r in log_split.read_route(spark, out, "page").collect()) == [0, 1]
+    assert [r.value for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["no json"]
+    assert not list(Path(out).glob("_staging/*"))
