@@ -59,12 +59,18 @@ def _prior_max(spark: SparkSession, progress: str, batch_id: int) -> int | None:
     return p.agg(F.max("max_ts")).first()[0]
 
 
+def _per_message(rows: DataFrame) -> DataFrame:
+    """Rows to join by log offset, never broadcast: offsets and times compress to so few bytes that the planner takes
+    millions of them for a small table, which the driver then cannot hold."""
+    return rows.hint("merge")
+
+
 def on_time_entries(parsed: DataFrame, prior_max: int | None, lateness_ms: int = LATENESS_MS) -> DataFrame:
     """Entry views of one batch with a ``late`` flag: more than ``lateness_ms`` behind the largest
     event time of every earlier message."""
     stamped = latest_before(parsed.where(F.col("ts").isNotNull()).select("log_offset", "ts").distinct(), prior_max)
     views = logsplit.entry_pages(logsplit.page_view_log(parsed))
-    views = views.join(stamped.select("log_offset", "max_before"), "log_offset", "left")
+    views = views.join(_per_message(stamped.select("log_offset", "max_before")), "log_offset", "left")
     late = F.col("max_before").isNotNull() & (F.col("ts") < F.col("max_before") - lateness_ms)
     return views.withColumn("late", late).drop("max_before")
 
@@ -79,7 +85,7 @@ def batch_stage_counts(parsed: DataFrame, entries: DataFrame) -> DataFrame:
     """What one micro-batch fed the DAU job, per event day: page views, entry views, entry views
     dropped as late, and distinct devices among the on-time entries."""
     views = logsplit.page_view_log(parsed).withColumn("dt", utc_day(F.col("ts")))
-    flagged = views.join(entries.select("log_offset", "late"), "log_offset", "left")
+    flagged = views.join(_per_message(entries.select("log_offset", "late")), "log_offset", "left")
     return flagged.groupBy("dt").agg(
         F.count(F.lit(1)).alias("page_views"),
         F.count_if(F.col("late").isNotNull()).alias("entry_views"),

@@ -4,6 +4,7 @@ micro-batches, with replayed blocks, or across a restart from the checkpoint."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 from collections import defaultdict
 from pathlib import Path
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import logsplit
 from shoplake.operators.dau import DAU_COLUMNS
 from shoplake.plans import applog, changes, dau as dau_jobs, streams
+from shoplake.sources import sinks
 from shoplake.sources.app_log import parse_messages
 from shoplake.sources.tables import SCHEMAS, read_table, stream_table
 from shoplake.streaming import cdc_router, dau as dau_stream, log_split
@@ -323,3 +325,10 @@ def test_log_split_batch_leaves_memory_to_its_shuffles(spark, monkeypatch):
     assert sorted(r.log_offset for r in log_split.read_route(spark, out, "page").collect()) == [0, 1]
     assert [r.value for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["no json"]
     assert not list(Path(out).glob("_staging/*"))
+
+
+def test_dau_batch_broadcasts_no_rows_per_message(spark, tmp_path):
+    with sinks.staged(spark, parse_messages(landed(spark, *MADE_UP)), str(tmp_path)) as parsed:
+        entries = dau_stream.on_time_entries(parsed, None)
+        plan = dau_stream.batch_stage_counts(parsed, entries)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"(\w+Join) \[log_offset", plan) == ["SortMergeJoin"] * 2
